@@ -11,6 +11,7 @@ testable without a network (``file://`` URLs work with the default one).
 
 from __future__ import annotations
 
+import os
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -24,15 +25,20 @@ Transport = Callable[[str], tuple[int, str]]
 RESPONSE_SCHEMA = "rer_line string, feed string, url string, status int, body string, error string, fetched_at timestamp"
 
 
-def urllib_transport(url: str, timeout_s: float = 30.0, headers: dict[str, str] | None = None) -> tuple[int, str]:
-    """Fetch one URL with the standard library; HTTP errors keep their status and text."""
-    req = urllib.request.Request(url, headers=headers or {})
-    try:
-        with urllib.request.urlopen(req, timeout=timeout_s) as resp:
-            status = getattr(resp, "status", None) or 200
-            return int(status), resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return int(err.code), err.read().decode("utf-8", errors="replace")
+def urllib_transport(timeout_s: float = 30.0, headers: dict[str, str] | None = None) -> Transport:
+    """Transport fetching URLs with the standard library; HTTP errors keep their status and text."""
+    extra = dict(headers or {})
+
+    def fetch(url: str) -> tuple[int, str]:
+        req = urllib.request.Request(url, headers=extra)
+        try:
+            with urllib.request.urlopen(req, timeout=timeout_s) as resp:
+                status = getattr(resp, "status", None) or 200
+                return int(status), resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            return int(err.code), err.read().decode("utf-8", errors="replace")
+
+    return fetch
 
 
 def _fetch_batches(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -59,8 +65,25 @@ def fetch_feeds(requests: DataFrame, transport: Transport | None = None, paralle
     ``parallelism`` spreads requests over that many tasks (a request list is
     small, and each fetch waits on the network rather than on CPU).
     """
-    transport = transport or urllib_transport
+    transport = transport or urllib_transport()
     reqs = requests.select("rer_line", "feed", "url")
     if parallelism:
         reqs = reqs.repartition(int(parallelism))
     return reqs.mapInPandas(_fetch_batches(transport), RESPONSE_SCHEMA)
+
+
+def mirror_transport(base_url: str, folder: str) -> Transport:
+    """Transport that answers URLs under ``base_url`` from a mirrored copy in ``folder``.
+
+    ``<base_url><rest>?query`` is served from ``<folder>/<rest>.json``; a missing
+    file raises, which the fetcher records as a failed request.
+    """
+
+    def fetch(url: str) -> tuple[int, str]:
+        if not url.startswith(base_url):
+            raise ValueError(f"URL outside the mirrored service: {url}")
+        rest = url[len(base_url):].split("?", 1)[0]
+        with open(os.path.join(folder, rest + ".json"), encoding="utf-8") as fh:
+            return 200, fh.read()
+
+    return fetch

@@ -45,11 +45,16 @@ def split_fields(value: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Trim a raw field, strip its quotes and undouble inner quotes; unquoted empty is null."""
-    t = F.regexp_replace(field, r"^[ \t]+|[ \t]+$", "")
-    is_quoted = t.rlike(r'^"(?:[^"]|"")*"$')
-    inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_quoted, inner).when(t == "", F.lit(None).cast("string")).otherwise(t)
+    """Trim a raw field, strip its quotes and undouble inner quotes; unquoted empty is null.
+
+    Plain string functions only (no regular expressions), since this runs on
+    every field of every message.
+    """
+    t = F.btrim(field, F.lit(" \t"))
+    n = F.length(t)
+    is_quoted = (n >= 2) & t.startswith('"') & t.endswith('"')
+    inner = F.replace(F.substring(t, F.lit(2), n - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, inner).when(n == 0, F.lit(None).cast("string")).otherwise(t)
 
 
 def is_decimal(c: Column) -> Column:
@@ -68,7 +73,7 @@ def reject_reason(value: Column, fields: Column) -> Column:
     first = unquote(F.get(fields, 0))
     lon, lat = unquote(F.get(fields, 5)), unquote(F.get(fields, 6))
     return (
-        F.when(value.isNull() | (F.trim(F.regexp_replace(value, r"\s", " ")) == ""), F.lit("empty"))
+        F.when(value.isNull() | value.rlike(r"^\s*$"), F.lit("empty"))
         .when(value.rlike(r"[\r\n]"), F.lit("multiline"))
         .when(n != len(TIMETABLE_COLUMNS), F.lit("field_count"))
         .when(F.coalesce(first == HEADER_FIRST_FIELD, F.lit(False)), F.lit("header"))

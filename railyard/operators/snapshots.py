@@ -7,6 +7,7 @@ that need no body never read the ``body`` column at all.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,3 +200,40 @@ def journey_id_parts(snapshots: DataFrame) -> DataFrame:
         part(5).alias("mode"),
         F.coalesce(ok, F.lit(False)).alias("well_formed"),
     )
+
+
+def _name_key_udf():
+    """Pandas UDF: NFC-normalised, lower-cased name with white space trimmed and collapsed.
+
+    Spark has no Unicode normalisation function; the UDF is a self-contained
+    closure so that Python workers need only the standard library and pandas.
+    """
+    import unicodedata
+
+    @F.pandas_udf("string")
+    def name_key(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).lower().split()))
+
+    return name_key
+
+
+def stop_name_variants(snapshots: DataFrame) -> DataFrame:
+    """Stop points listed under two or more raw names, telling cosmetic changes from renames.
+
+    The Python normalisation runs once per distinct (line, stop, name), not per
+    listing; the newest name comes from a grouped ``max_by``.
+    """
+    sp = feeds.stop_points(snapshots).where(F.col("stop_point_id").isNotNull())
+    latest = sp.groupBy("rer_line", "stop_point_id").agg(
+        F.max_by("stop_point_name", F.struct("saved_at", "path", (-F.col("pos")).alias("p"))).alias("latest_name")
+    )
+    names = sp.where(F.col("stop_point_name").isNotNull()).select("rer_line", "stop_point_id", "stop_point_name").distinct()
+    keyed = names.withColumn("_key", _name_key_udf()(F.col("stop_point_name")))
+    counts = keyed.groupBy("rer_line", "stop_point_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_names"),
+        F.count_distinct("_key").alias("_n_keys"),
+    )
+    multi = counts.where(F.col("n_names") >= 2)
+    return multi.join(latest, ["rer_line", "stop_point_id"]).select(
+        "rer_line", "stop_point_id", "n_names", (F.col("_n_keys") == 1).alias("cosmetic"), "latest_name"
+    )

@@ -166,3 +166,8 @@ def select_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every timetable row with its message line."""
     return format_rows(timetable_of(spark, tables_dir))
+
+
+def stop_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop points whose name changed between snapshots, cosmetic or real."""
+    return snapshots.stop_name_variants(snapshot_table(spark, tables_dir))

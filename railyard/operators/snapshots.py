@@ -15,6 +15,7 @@ from railyard.functions import names
 from railyard.operators import feeds
 from railyard.schemas import FEEDS
 from railyard.sources.snapshots import is_corrupt, parse_body, tag_files
+from railyard.sources.tables import spread
 
 
 def tag_line(snapshots: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def snapshot_stamp(snapshots: DataFrame) -> DataFrame:
 
 def _envelope(snapshots: DataFrame) -> DataFrame:
     """Tagged files with ``corrupt``, envelope fields and the item count of the feed's array."""
-    tagged = tag_files(snapshots.select("path", "saved_at", "size_bytes", "body"))
+    tagged = spread(tag_files(snapshots.select("path", "saved_at", "size_bytes", "body")))
     parsed = tagged.select(
         "path",
         "saved_at",
@@ -85,7 +86,7 @@ def scan_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def truncated_feeds(snapshots: DataFrame) -> DataFrame:
     """Valid files whose page holds fewer items than the feed reports in total."""
-    env = tag_files(snapshots.select("path", "body")).select(
+    env = spread(tag_files(snapshots.select("path", "body"))).select(
         "path", "feed", "rer_line", parse_body(F.col("body"), None).alias("env")
     )
     valid = env.where(~is_corrupt(F.col("env")))
@@ -102,7 +103,7 @@ def truncated_feeds(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
     """Files per feed, line and day: count, corrupt count, bytes, first and last save."""
-    tagged = tag_files(snapshots.select("path", "saved_at", "size_bytes", "body")).select(
+    tagged = spread(tag_files(snapshots.select("path", "saved_at", "size_bytes", "body"))).select(
         "feed",
         "rer_line",
         F.to_date("saved_at").alias("day"),

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from railyard.operators import features, ingest, journeys, messages
 from railyard.schemas import TIMETABLE_COLUMNS
 from railyard.sources import store
-from railyard.sources.tables import read_table, scratch_dir
+from railyard.sources.tables import read_table, scratch_dir, spread
 
 JOURNEY = ["rer_line", "journey_id"]
 
 
 def message_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "timetable_messages")
+    return spread(read_table(spark, tables_dir, "timetable_messages"))
 
 
 def response_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,10 +82,15 @@ def live_paths(rows: DataFrame) -> DataFrame:
 
 
 def live_journey_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Map features of every journey seen in the live messages, coloured in first-seen order."""
-    msgs = message_table(spark, tables_dir)
-    paths = live_paths(messages.accepted_rows(msgs))
-    colors = messages.palette_colors(msgs)
+    """Map features of every journey seen in the live messages, coloured in first-seen order.
+
+    Messages are parsed once: one aggregation per distinct row keeps its first
+    sighting, and both the paths and the line colours are derived from it.
+    """
+    rows = messages.accepted_rows(message_table(spark, tables_dir))
+    firsts = rows.groupBy(*TIMETABLE_COLUMNS).agg(F.min(F.struct("batch_ts", "msg_id")).alias("_first"))
+    paths = live_paths(firsts)
+    colors = messages.rank_lines(firsts.groupBy("rer_line").agg(F.min("_first").alias("_first")))
     return features.map_features(paths, colors)
 
 

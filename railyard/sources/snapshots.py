@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railyard import schemas
 from railyard.functions import names
-from railyard.sources.tables import read_table
+from railyard.sources.tables import read_table, spread
 
 SNAPSHOT_TABLE = "feed_snapshots"
 
@@ -60,5 +60,6 @@ def feed_documents(snapshots: DataFrame, feed: str, keep: list[str] | None = Non
     """
     keep = keep or ["path", "saved_at", "rer_line"]
     tagged = tag_files(snapshots.select("path", "saved_at", "body"))
-    parsed = tagged.where(F.col("feed") == feed).select(*keep, parse_body(F.col("body"), feed).alias("doc"))
+    files = spread(tagged.where(F.col("feed") == feed))
+    parsed = files.select(*keep, parse_body(F.col("body"), feed).alias("doc"))
     return parsed.where(~is_corrupt(F.col("doc")))

@@ -19,6 +19,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it arrives in fewer splits than the session can run at once.
+
+    A table stored as a few large row groups scans in a few tasks, and the
+    parse fused into that scan would run in them alone.  A large table arrives
+    in many splits and is returned unchanged, so it pays no shuffle.
+    """
+    cores = spark_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def spark_parallelism(spark: SparkSession) -> int:
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:

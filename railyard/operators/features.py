@@ -113,18 +113,40 @@ def map_features(
     numeric ``longitude``/``latitude``).  The current stop is the last one, so
     progress covers the whole path.  Colours come from the fixed line colours,
     or from ``colors`` when given.
+
+    Each journey's stops are gathered once into an ordered array; every feature
+    of the journey is cut from that one row and the features are exploded in a
+    single pass, so the paths are computed once whatever the number of kinds.
     """
     coloured = with_colors(paths, colors)
-    stations = station_features(coloured, F.col("color"), prefix)
-    points = journey_points(coloured)
-    line = F.col("rer_line")
-    path = points.where(F.col("n") >= 2).select(
-        *JOURNEY,
-        F.lit("path").alias("kind"),
-        F.lit(0).alias("seq"),
-        display.path_label(line, prefix).alias("label"),
-        "color",
-        display.geojson_line(F.col("points")).alias("geometry"),
+    grouped = coloured.groupBy(*JOURNEY).agg(
+        F.array_sort(F.collect_list(F.struct("stop_no", "longitude", "latitude", "stop_point_name"))).alias("_s"),
+        F.max("color").alias("color"),
+    )
+    line, color = F.col("rer_line"), F.col("color")
+    pts = F.transform("_s", lambda s: display.point(s["longitude"], s["latitude"]))
+    last = F.element_at("_s", -1)
+
+    def feature(kind, seq, label, geometry):
+        return F.struct(
+            F.lit(kind).alias("kind"), seq.cast("int").alias("seq"), label.alias("label"), geometry.alias("geometry")
+        )
+
+    stations = F.transform(
+        "_s",
+        lambda s: feature(
+            "station",
+            s["stop_no"],
+            display.station_label(line, s["stop_no"], s["stop_point_name"]),
+            display.geojson_point(s["longitude"], s["latitude"]),
+        ),
+    )
+    moving = F.array(
+        feature("path", F.lit(0), display.path_label(line, prefix), display.geojson_line(pts)),
+        feature("progress", F.lit(0), display.progress_label(line, prefix), display.geojson_line(pts)),
+        feature("position", F.lit(0), display.position_label(line, prefix),
+                display.geojson_point(last["longitude"], last["latitude"])),
     )
-    moving = progress_features(points, F.col("n") - 1, F.col("color"), prefix)
-    return reduce(DataFrame.unionByName, [stations.select(*FEATURE_COLUMNS), path, moving.select(*FEATURE_COLUMNS)])
+    every = F.when(F.size("_s") >= 2, F.concat(stations, moving)).otherwise(stations)
+    exploded = grouped.select(*JOURNEY, color.alias("color"), F.explode(every).alias("f"))
+    return exploded.select(*JOURNEY, "f.kind", "f.seq", "f.label", "color", "f.geometry")

@@ -203,3 +203,31 @@ def segment_time_quantiles(segments: DataFrame, accuracy: int = 10000) -> DataFr
         F.get("_q", 0).cast("int").alias("p50_s"),
         F.get("_q", 1).cast("int").alias("p90_s"),
     )
+
+
+def journey_delays(snapshots: DataFrame) -> DataFrame:
+    """Signed change of departure at each stop time between its oldest and newest snapshot.
+
+    Only stop times whose departure differs between snapshots appear.  The
+    change is wrapped into (-12 h, +12 h], so a departure moved from ``235800``
+    to ``000300`` counts as five minutes late, not 23 hours 55 minutes early.
+    """
+    st = feeds.stop_times(snapshots)
+    order = F.struct("saved_at", "path")
+    per_stop = st.groupBy("rer_line", "journey_id", "stop_seq").agg(
+        F.min_by("departure_time", order).alias("first_departure"),
+        F.max_by("departure_time", order).alias("last_departure"),
+        F.min_by("stop_point_id", order).alias("stop_point_id"),
+    )
+    moved = per_stop.where(~F.col("first_departure").eqNullSafe(F.col("last_departure")))
+    d = clock.seconds(F.col("last_departure")) - clock.seconds(F.col("first_departure"))
+    wrapped = F.when(d > clock.HALF_DAY_S, d - clock.DAY_S).when(d <= -clock.HALF_DAY_S, d + clock.DAY_S).otherwise(d)
+    return moved.select(
+        "rer_line",
+        "journey_id",
+        "stop_seq",
+        "stop_point_id",
+        "first_departure",
+        "last_departure",
+        wrapped.cast("int").alias("delay_s"),
+    )

@@ -135,3 +135,8 @@ def stop_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = p.select(F.col("stop_point_id").alias("node")).where(F.col("node").isNotNull())
     comps = graph.connected_components(edges, nodes)
     return comps.select(F.col("node").alias("stop_point_id"), "component_id", "component_size")
+
+
+def journey_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure changes between the oldest and newest snapshot of each stop time."""
+    return analytics.journey_delays(read_snapshots(spark, tables_dir))

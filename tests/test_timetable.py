@@ -110,3 +110,16 @@ def test_select_watchlist_labels(spark):
     picks = spark.createDataFrame([("C", "jb"), ("C", "jb"), ("A", "nowhere")], "rer_line string, journey_id string")
     got = timetable.select_watchlist(tt, picks).collect()
     assert len(got) == 2 and {r.rer_line for r in got} == {"C"}
+
+
+def test_journey_delays_wrap_midnight(spark):
+    from railyard.operators import analytics
+
+    old = journeys_doc([journey("j7", [("s1", "235800", "235800"), ("s2", "001000", "001000")])])
+    new = journeys_doc([journey("j7", [("s1", "000300", "000300"), ("s2", "001000", "001000")])])
+    snaps = snapshot_table(spark, [
+        ("d/vehicle_journeys_A-2026-03-02-08-00.json", "2026-03-02 08:00:00", old),
+        ("d/vehicle_journeys_A-2026-03-02-09-00.json", "2026-03-02 09:00:00", new),
+    ])
+    got = [(r.stop_seq, r.delay_s) for r in analytics.journey_delays(snaps).collect()]
+    assert got == [(0, 300)]

@@ -49,3 +49,8 @@ def unwrap(t: Column, t_min: Column, t_max: Column) -> Column:
     """Add a day to times before noon when the journey's times spread over more than 12 hours."""
     crossed = (t_max - t_min) > HALF_DAY_S
     return F.when(crossed & (t < HALF_DAY_S), t + DAY_S).otherwise(t)
+
+
+def iso_date(text: Column) -> Column:
+    """A ``yyyy-MM-dd`` text as a date; null unless it has exactly that shape and is a real date."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))

@@ -24,7 +24,7 @@ EARTH_RADIUS_KM = 6371.0088
 def service_date(journey_id):
     """Service date: the third ``:``-part of a journey id, null when it is not ``yyyy-MM-dd``."""
     parts = F.split(journey_id, ":")
-    return F.when(F.size(parts) >= 3, F.try_to_date(F.get(parts, 2), "yyyy-MM-dd"))
+    return F.when(F.size(parts) >= 3, clock.iso_date(F.get(parts, 2)))
 
 
 def dwell_times(latest: DataFrame) -> DataFrame:

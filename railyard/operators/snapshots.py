@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions import names
+from railyard.functions import clock, names
 from railyard.operators import feeds
 from railyard.schemas import FEEDS
 from railyard.sources.snapshots import is_corrupt, parse_body, tag_files
@@ -195,7 +195,7 @@ def journey_id_parts(snapshots: DataFrame) -> DataFrame:
         "journey_id",
         part(0).alias("kind"),
         part(1).alias("provider"),
-        F.when(ok, F.try_to_date(F.get(parts, 2), "yyyy-MM-dd")).alias("service_date"),
+        F.when(ok, clock.iso_date(F.get(parts, 2))).alias("service_date"),
         part(3).alias("trip_code"),
         part(4).alias("train_number"),
         part(5).alias("mode"),

@@ -20,5 +20,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: li
     repeated lookup row can't appear twice.  Null keys match nothing.
     """
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # The planner sizes the lookup without its repeats, so it must not choose to broadcast it.
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
     return rows.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")

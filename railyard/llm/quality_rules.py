@@ -103,10 +103,10 @@ def thresholds(rows: DataFrame) -> DataFrame:
     groups = stored(groups, "measure-sketches")
     filled = groups.where("texts > 0")
     languages = limits(filled.groupBy("group0").agg(*merged)).select(F.col("group0").alias("of"), F.col("limits").alias("wide"))
-    corpus = limits(filled.groupBy().agg(*merged).withColumn("texts", F.lit(GROUP_TEXTS))).select(F.col("limits").alias("all"))
+    corpus = limits(filled.groupBy().agg(*merged).withColumn("texts", F.lit(GROUP_TEXTS))).select(F.lit(0).alias("one"), F.col("limits").alias("all"))
     own = limits(filled).select(F.col("group").alias("named"), "limits")
     return (
-        groups.select("group", "group0").join(own, F.col("group") == F.col("named"), "left")
-        .join(languages, F.col("group0").eqNullSafe(F.col("of")), "left").join(corpus, F.lit(True), "left")
+        groups.select("group", "group0", F.lit(0).alias("one")).join(own, F.col("group") == F.col("named"), "left")
+        .join(languages, F.col("group0").eqNullSafe(F.col("of")), "left").join(corpus, "one", "left")
         .select("group", F.coalesce("limits", "wide", "all").alias("limits"))
     )

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.llm.storage import stored
-from railyard.operators.skew import salted_join
 
 MAGIC, GAP = "WARC/1.0\r\n", "\r\n\r\n"
 #: Payloads of fewer bytes are always stored in full.
@@ -37,8 +36,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         page.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select("digest", "first")
     )
-    # Stored first, so that the planner knows its size and sends it to all tasks only if it is small.
-    rows = salted_join(page, stored(shared, "shared-payloads"), ["digest"], ["id"], "left")
+    # Stored first, so that the planner knows its size: pages are shuffled only if it is too large to broadcast,
+    # and then adaptive execution splits the partition of a payload with many copies.
+    rows = page.join(stored(shared, "shared-payloads"), "digest", "left")
     revisit = F.col("first").isNotNull() & (F.col("first") != F.col("id"))
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
 

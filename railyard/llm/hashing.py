@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _P = 0x9E3779B97F4A7C15 | 1
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _RUN = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3,
@@ -26,6 +26,10 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: White space between words: space, tab, newline, vertical tab, form feed, carriage return.
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+#: ASCII letters 1, common punctuation marks 2, all others 4.
+_KINDS = np.full(256, 4, np.uint8)
+_KINDS[[*range(65, 91), *range(97, 123)]] = 1
+_KINDS[list(b'.,;:!?()"')] = 2
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -76,8 +80,11 @@ class Texts:
         np.cumsum(_BYTES[_LOWER[self.data]] * power, out=out[1:])
         return out
 
-    def words(self, prefix: np.ndarray | None = None) -> "Words":
-        """All words in order: runs without white space, compared with A-Z lower-cased."""
+    def words(self, prefix: np.ndarray | None = None, apart: bool = False) -> "Words":
+        """All words in order: runs without white space, compared with A-Z lower-cased.
+
+        With ``apart``, a word also ends where an ASCII letter meets a punctuation mark.
+        """
         prefix = self.prefix() if prefix is None else prefix
         n = len(self.data)
         solid = ~_SPACE[self.data]
@@ -85,6 +92,10 @@ class Texts:
         before[1:], after[:-1] = solid[:-1], solid[1:]
         edges = self.offsets[(self.offsets > 0) & (self.offsets < n)]
         before[edges], after[edges - 1] = False, False
+        if apart:
+            kind = _KINDS[self.data]
+            cuts = np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
+            before[cuts], after[cuts - 1] = False, False
         starts, ends = np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
         _, inverse = _power(n + 1)
         values = (prefix[ends] - prefix[starts]) * inverse[starts]

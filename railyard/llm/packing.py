@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +47,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: in
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordIds(path)
+        known = _word_ids(path)
         for batch in batches:
-            for part, texts in slices(batch, "text"):
+            for part, texts in slices(batch, "text", 1 << 20):
                 ids, bounds = known.encode(texts, end_id)
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // capacity)
@@ -66,12 +68,20 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: in
     return rows.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
 
 
+@cache
+def _word_ids(path: str) -> "_WordIds":
+    """One cache for all tasks of a worker process."""
+    return _WordIds(path)
+
+
 class _WordIds:
     """Token ids of words, each distinct word encoded once; starts anew after ``limit`` words."""
 
     def __init__(self, path: str, limit: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
+        # One thread: Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.clear()
 
@@ -81,7 +91,8 @@ class _WordIds:
 
     def encode(self, texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text followed by ``end_id``, and their bounds."""
-        words = texts.words()
+        # Letters and punctuation are always tokens apart, which leaves fewer distinct words.
+        words = texts.words(apart=True)
         if len(self.places) > self.limit:
             self.clear()
         # Special tokens are matched before lower-casing, so words that may hold one are told apart by case.
@@ -91,15 +102,17 @@ class _WordIds:
             hashes[i] = hash(texts.data[words.starts[i] : words.ends[i]].tobytes()) & (2**64 - 1)
         distinct, first, code = np.unique(hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.places]
-        if new:
+        at = np.array([self.places.get(k, -1) for k in keys], np.int64)
+        new = np.flatnonzero(at < 0)
+        if len(new):
             raw = texts.data.tobytes()
             strings = [raw[words.starts[j] : words.ends[j]].decode("utf-8", "replace") for j in first[new]]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            self.places.update(zip((keys[i] for i in new), range(len(self.places), len(self.places) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter((x for ids in found for x in ids), np.uint32)])
+            at[new] = np.arange(len(self.places), len(self.places) + len(new))
+            self.places.update(zip(distinct[new].tolist(), at[new].tolist()))
+            self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(found)), np.uint32)])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in found])])
-        place = np.fromiter((self.places[k] for k in keys), np.int64, len(keys))[code] if keys else np.zeros(0, np.int64)
+        place = at[code]
         sizes = self.bounds[place + 1] - self.bounds[place]
         total = np.concatenate([[0], np.cumsum(sizes)])
         # Each text's end id moves the ids of later texts by one.

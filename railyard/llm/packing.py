@@ -77,7 +77,7 @@ def _word_ids(path: str) -> "_WordIds":
 class _WordIds:
     """Token ids of words, each distinct word encoded once; starts anew after ``limit`` words."""
 
-    def __init__(self, path: str, limit: int = 400_000) -> None:
+    def __init__(self, path: str, limit: int = 2_000_000) -> None:
         from tokenizers import Tokenizer
 
         # One thread: Spark already runs a task on every core.
@@ -86,7 +86,7 @@ class _WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[int, int] = {}
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,18 +101,18 @@ class _WordIds:
         for i in set(np.searchsorted(words.starts, marks, side="right") - 1):
             hashes[i] = hash(texts.data[words.starts[i] : words.ends[i]].tobytes()) & (2**64 - 1)
         distinct, first, code = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        at = np.array([self.places.get(k, -1) for k in keys], np.int64)
-        new = np.flatnonzero(at < 0)
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
         if len(new):
             raw = texts.data.tobytes()
             strings = [raw[words.starts[j] : words.ends[j]].decode("utf-8", "replace") for j in first[new]]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            at[new] = np.arange(len(self.places), len(self.places) + len(new))
-            self.places.update(zip(distinct[new].tolist(), at[new].tolist()))
+            self.places = np.insert(self.places, at[new], np.arange(len(new)) + len(self.places))
+            self.known = np.insert(self.known, at[new], distinct[new])
+            at = np.searchsorted(self.known, distinct)
             self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(found)), np.uint32)])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in found])])
-        place = at[code]
+        place = self.places[at][code]
         sizes = self.bounds[place + 1] - self.bounds[place]
         total = np.concatenate([[0], np.cumsum(sizes)])
         # Each text's end id moves the ids of later texts by one.

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from railyard.schemas import TIMETABLE_COLUMNS
 
-# A field separator: a comma followed by an even number of double quotes up to
-# the end of the text, i.e. a comma outside quotes.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field behind it: plain characters and closed quotes, or all that
+# follows a quote that never closes.  Nothing is tried twice, so long texts are
+# split in linear time.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+")*+(?:"[^"]*+)?+)'
 
 # A decimal number: optional sign, digits, optional fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -41,7 +42,7 @@ def format_message(columns: list[str] | None = None) -> Column:
 
 def split_fields(value: Column) -> Column:
     """The raw fields of a message, as an array of strings (quotes not yet removed)."""
-    return F.split(value, SEPARATOR_PATTERN, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

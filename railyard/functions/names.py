@@ -18,6 +18,11 @@ SNAPSHOT_NAME = r"^(lines|stop_points|stop_areas|vehicle_journeys)_(.*)-([0-9]{4
 STAMP_FORMAT = "yyyy-MM-dd-HH-mm"
 
 
+def plain_path(uri: Column) -> Column:
+    """The path in a file's URI with percent codes decoded; a plus sign stays one."""
+    return F.coalesce(F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), uri)
+
+
 def file_name(path: Column) -> Column:
     """Last ``/``-separated part of a path."""
     return F.regexp_extract(path, r"([^/]*)$", 1)

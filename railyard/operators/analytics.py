@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions import clock
 from railyard.operators import feeds
+from railyard.operators.skew import salted_join
 from railyard.operators.timetable import latest_stop_times
 
 JOURNEY = ["rer_line", "journey_id"]
@@ -120,7 +121,8 @@ def unmatched_stop_times(snapshots: DataFrame) -> DataFrame:
         .groupBy("stop_point_id")
         .agg(F.collect_set("rer_line").alias("_lines"))
     )
-    classified = times.join(lines_of_stop, "stop_point_id", "left").select(
+    # Null ids and busy stops are shared between tasks.
+    classified = salted_join(times, lines_of_stop, ["stop_point_id"], ["journey_id", "stop_seq"], "left", merge=False).select(
         "rer_line",
         F.col("stop_point_id").isNull().alias("_null"),
         (F.col("stop_point_id").isNotNull() & F.col("_lines").isNull()).alias("_unknown"),

@@ -156,7 +156,7 @@ def flatten_stop_areas(snapshots: DataFrame) -> DataFrame:
     zips = F.filter(F.transform(F.split(F.col("ar.zip_code"), ";"), lambda z: F.trim(z)), lambda z: z != "")
     with_zip = regions.withColumn(
         "zip_code",
-        F.explode_outer(F.when(F.col("ar.zip_code").isNull(), F.array(F.lit(None).cast("string"))).otherwise(zips)),
+        F.explode(F.when(F.col("ar.zip_code").isNull(), F.array(F.lit(None).cast("string"))).otherwise(zips)),
     )
     return with_zip.select(
         "path",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from railyard.functions import clock, names
 from railyard.operators import feeds
 from railyard.schemas import FEEDS
-from railyard.sources.snapshots import is_corrupt, parse_body, tag_files
+from railyard.sources.snapshots import is_corrupt, parsed_once, tag_files
 from railyard.sources.tables import spread
 
 
@@ -46,7 +46,7 @@ def _envelope(snapshots: DataFrame) -> DataFrame:
         "feed",
         "rer_line",
         "snapshot_minute",
-        parse_body(F.col("body"), None).alias("_env"),
+        parsed_once(F.col("body"), None, "_env"),
     )
     # The item count is that of the array named after the file's feed.
     doc_items = F.coalesce(*[F.when(F.col("feed") == feed, F.col("_env").getField(feed)) for feed in FEEDS])
@@ -63,8 +63,8 @@ def _envelope(snapshots: DataFrame) -> DataFrame:
         F.when(~corrupt, F.try_to_timestamp(env["context"]["current_datetime"], F.lit("yyyyMMdd'T'HHmmss"))).alias(
             "context_ts"
         ),
-        F.when(~corrupt, env["pagination"]["total_result"]).alias("total_result"),
-        F.when(~corrupt, env["pagination"]["items_on_page"]).alias("items_on_page"),
+        F.when(~corrupt, env["pagination"]["total_result"].try_cast("long")).alias("total_result"),
+        F.when(~corrupt, env["pagination"]["items_on_page"].try_cast("long")).alias("items_on_page"),
         F.when(~corrupt & doc_items.isNotNull(), F.size(doc_items)).cast("int").alias("n_items"),
     )
 
@@ -87,7 +87,7 @@ def scan_snapshots(snapshots: DataFrame) -> DataFrame:
 def truncated_feeds(snapshots: DataFrame) -> DataFrame:
     """Valid files whose page holds fewer items than the feed reports in total."""
     env = spread(tag_files(snapshots.select("path", "body"))).select(
-        "path", "feed", "rer_line", parse_body(F.col("body"), None).alias("env")
+        "path", "feed", "rer_line", parsed_once(F.col("body"), None).alias("env")
     )
     valid = env.where(~is_corrupt(F.col("env")))
     total, on_page = F.col("env.pagination.total_result"), F.col("env.pagination.items_on_page")
@@ -109,7 +109,7 @@ def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
         F.to_date("saved_at").alias("day"),
         "saved_at",
         "size_bytes",
-        is_corrupt(parse_body(F.col("body"), None)).alias("corrupt"),
+        is_corrupt(parsed_once(F.col("body"), None)).alias("corrupt"),
     )
     return tagged.groupBy("feed", "rer_line", "day").agg(
         F.count(F.lit(1)).alias("n_files"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from railyard.operators import feeds
 from railyard.operators.ordering import number_rows
+from railyard.operators.skew import salted_join
 from railyard.schemas import TIMETABLE_COLUMNS
 
 TIME_KEY = ["rer_line", "journey_id", "stop_point_id", "arrival_time", "departure_time"]
@@ -126,7 +127,8 @@ def latest_timetable(snapshots: DataFrame) -> DataFrame:
     """
     times = _matchable(latest_stop_times(snapshots))
     points = latest_stop_points(snapshots)
-    return times.join(points, JOIN_KEY, "inner").select(*LATEST_COLUMNS)
+    # One stop may hold a large share of all stop times; its rows are shared between tasks.
+    return salted_join(times, points, JOIN_KEY, ["journey_id", "stop_seq"], merge=False).select(*LATEST_COLUMNS)
 
 
 def dedup_timetable(rows: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ FEEDS = ("lines", "stop_points", "stop_areas", "vehicle_journeys")
 
 PAGINATION = T.StructType(
     [
-        T.StructField("total_result", L),
-        T.StructField("start_page", L),
-        T.StructField("items_per_page", L),
-        T.StructField("items_on_page", L),
+        T.StructField("total_result", S),
+        T.StructField("start_page", S),
+        T.StructField("items_per_page", S),
+        T.StructField("items_on_page", S),
     ]
 )
 

@@ -5,7 +5,8 @@ The snapshot table has one row per saved file (``path``, ``saved_at``,
 line of a feed is read in one scan instead of one glob per line.  Bodies are
 parsed with ``from_json`` in permissive mode with a corrupt-record column: a
 body cut short mid-write is flagged instead of failing the job, and its
-partially parsed fields are never used.
+partially parsed fields are never used.  A valid body with a field of an
+unexpected type keeps all its other fields.
 """
 
 from __future__ import annotations
@@ -46,9 +47,23 @@ def parse_body(body: Column, feed: str | None, with_entities: bool = True) -> Co
     return F.from_json(body, schemas.envelope_schema(feed, with_entities), _parse_options())
 
 
+def parsed_once(body: Column, feed: str | None, name: str) -> Column:
+    """The parsed body as column ``name``, computed once per row.
+
+    It sits in a generator, which the optimizer neither repeats in later
+    expressions nor moves below a shuffle together with a filter.
+    """
+    return F.inline(F.array(F.struct(parse_body(body, feed).alias(name))))
+
+
 def is_corrupt(doc: Column) -> Column:
-    """True when the parsed body was not a valid JSON object."""
-    return doc.isNull() | doc.getField(schemas.CORRUPT_COLUMN).isNotNull()
+    """True when the parsed body was not valid JSON.
+
+    Spark also keeps the text of a valid body if a field has an unexpected type,
+    so the texts kept are checked once more.
+    """
+    kept = doc.getField(schemas.CORRUPT_COLUMN)
+    return doc.isNull() | (kept.isNotNull() & F.try_parse_json(kept).isNull())
 
 
 def feed_documents(snapshots: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
@@ -61,5 +76,5 @@ def feed_documents(snapshots: DataFrame, feed: str, keep: list[str] | None = Non
     keep = keep or ["path", "saved_at", "rer_line"]
     tagged = tag_files(snapshots.select("path", "saved_at", "body"))
     files = spread(tagged.where(F.col("feed") == feed))
-    parsed = files.select(*keep, parse_body(F.col("body"), feed).alias("doc"))
+    parsed = files.select(*keep, parsed_once(F.col("body"), feed, "doc"))
     return parsed.where(~is_corrupt(F.col("doc")))

@@ -87,10 +87,10 @@ def scan_snapshots(snapshots: DataFrame) -> DataFrame:
 def truncated_feeds(snapshots: DataFrame) -> DataFrame:
     """Valid files whose page holds fewer items than the feed reports in total."""
     env = spread(tag_files(snapshots.select("path", "body"))).select(
-        "path", "feed", "rer_line", parsed_once(F.col("body"), None).alias("env")
+        "path", "feed", "rer_line", parsed_once(F.col("body"), None, "env")
     )
     valid = env.where(~is_corrupt(F.col("env")))
-    total, on_page = F.col("env.pagination.total_result"), F.col("env.pagination.items_on_page")
+    total, on_page = (F.col(f"env.pagination.{c}").try_cast("long") for c in ("total_result", "items_on_page"))
     return valid.where(total > on_page).select(
         "path",
         "feed",
@@ -109,8 +109,8 @@ def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
         F.to_date("saved_at").alias("day"),
         "saved_at",
         "size_bytes",
-        is_corrupt(parsed_once(F.col("body"), None)).alias("corrupt"),
-    )
+        parsed_once(F.col("body"), None, "env"),
+    ).withColumn("corrupt", is_corrupt(F.col("env")))
     return tagged.groupBy("feed", "rer_line", "day").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count(F.when(F.col("corrupt"), 1)).alias("n_corrupt"),

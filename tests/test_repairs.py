@@ -57,6 +57,9 @@ def test_field_of_another_type_keeps_the_document(spark):
     rows = {r["path"][-7:-5]: r for r in snapshots.scan_snapshots(files).collect()}
     assert not rows["00"]["corrupt"] and rows["00"]["total_result"] == 2 and rows["00"]["n_items"] == 2
     assert rows["01"]["corrupt"]
+    day = snapshots.snapshot_inventory(files).first()
+    assert (day["n_files"], day["n_corrupt"]) == (2, 1)
+    assert snapshots.truncated_feeds(files).count() == 0
 
 
 def test_bodies_are_parsed_once_above_the_shuffle(spark):

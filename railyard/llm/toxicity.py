@@ -173,17 +173,26 @@ def new_network(rng: np.random.Generator) -> dict[str, np.ndarray]:
     return net
 
 
-def _marks(buckets: np.ndarray, owner: np.ndarray, label: np.ndarray, size: int) -> np.ndarray:
-    """How far each bucket's count of toxic texts exceeds the expected one, in standard deviations over 4."""
+def _texts_with(buckets: np.ndarray, owner: np.ndarray, label: np.ndarray, size: int) -> np.ndarray:
+    """How many toxic texts, and how many texts at all, hold each bucket."""
     seen = np.sort(owner * size + buckets)
     seen = seen[np.diff(seen, prepend=-1) > 0]
-    owner, buckets = seen // size, seen % size
-    toxic, all_ = np.bincount(buckets, label[owner], size), np.bincount(buckets, minlength=size)
-    expected = all_ * label.mean()
-    z = (toxic - expected) / np.sqrt(expected * (1 - label.mean()) + 0.5)
+    return np.stack([np.bincount(seen % size, label[seen // size], size), np.bincount(seen % size, minlength=size)])
+
+
+def _marks(counts: np.ndarray, share: float) -> np.ndarray:
+    """How far each count of toxic texts exceeds the expected one, in standard deviations over 4."""
+    toxic, all_ = counts
+    expected = all_ * share
+    z = (toxic - expected) / np.sqrt(expected * (1 - share) + 0.5)
     return (np.clip(z, -4, 12) / 4 * (all_ > 2)).astype(np.float32)
 
 
+def _parts(texts: list[str], size: int = 200) -> list[Texts]:
+    """Few texts at a time, since their hashes take many times their own space."""
+    return [Texts.of(texts[i : i + size]) for i in range(0, len(texts), size)]
+
+
 def train(sample: pd.DataFrame, rounds: int = 6, steps: int = 150, rate: float = 0.01, seed: int = 1) -> ToxicityModel:
     """Fit a model on ``text`` and ``label`` (0 or 1) rows; every sixth text only calibrates the score.
 
@@ -192,17 +201,27 @@ def train(sample: pd.DataFrame, rounds: int = 6, steps: int = 150, rate: float =
     rng = np.random.default_rng(seed)
     label = sample["label"].to_numpy(dtype=np.float32)
     held = (np.arange(len(sample)) % 6 == 5) & (label.sum() >= 100)
-    fit = Texts.of(list(sample["text"][~held]))
-    y = label[~held]
-    prefix = fit.prefix()
-    words = fit.words(prefix)
-    word_owner = np.repeat(np.arange(len(fit)), np.diff(words.bounds))
-    word_marks = _marks((words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), word_owner, y, 1 << WORD_BITS)
-    byte_owner = np.repeat(np.arange(len(fit)), np.diff(fit.offsets))
-    grams = [fit.ngrams(n, prefix, GRAM_BITS) for n in GRAMS]
-    gram_marks = _marks(np.concatenate(grams), np.concatenate([byte_owner[: len(g)] for g in grams]), y, 1 << GRAM_BITS)
-    model = ToxicityModel(new_network(rng), word_marks, gram_marks)
-    inputs, buckets, bounds = model.inputs(fit)
+    fit, y = _parts(list(sample["text"][~held])), label[~held]
+    word_counts, gram_counts, start = np.zeros((2, 1 << WORD_BITS)), np.zeros((2, 1 << GRAM_BITS)), 0
+    for texts in fit:
+        own, prefix = y[start : start + len(texts)], texts.prefix()
+        start += len(texts)
+        words = texts.words(prefix)
+        owner = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        word_counts += _texts_with((words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), owner, own, 1 << WORD_BITS)
+        owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
+        grams = [texts.ngrams(n, prefix, GRAM_BITS) for n in GRAMS]
+        gram_counts += _texts_with(np.concatenate(grams), np.concatenate([owner[: len(g)] for g in grams]), own, 1 << GRAM_BITS)
+    share = float(y.mean()) if len(y) else 0.0
+    model = ToxicityModel(new_network(rng), _marks(word_counts, share), _marks(gram_counts, share))
+    if not 0 < share < 1:
+        return model
+    # The padding row of each part goes; one is added behind the last word of all.
+    parts = [model.inputs(texts) for texts in fit]
+    inputs = np.concatenate([*[p[0][:-1] for p in parts], np.zeros((1, 4), np.float32)])
+    buckets = np.concatenate([*[p[1][:-1] for p in parts], [0]])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p[2]) for p in parts]))])
+    del parts
     at, owner = windows(bounds)
     z = inputs[at][:, :, 0].max(1) + inputs[at][:, :, 2].max(1)
     first = {k: np.zeros_like(v) for k, v in model.net.items()}
@@ -214,8 +233,6 @@ def train(sample: pd.DataFrame, rounds: int = 6, steps: int = 150, rate: float =
         # A toxic text vouches for its worst window only; a clean text for all, of which the worst teach most.
         worst = order[np.where(y[owner[order]] > 0, place < 1, place < 3)]
         groups = [worst[y[owner[worst]] == c] for c in (0, 1)]
-        if not all(map(len, groups)):
-            break
         for _ in range(steps):
             part = np.concatenate([rng.choice(g, 96) for g in groups])
             x, real = model.batch(inputs, buckets, at[part])
@@ -241,7 +258,8 @@ def _calibrate(model: ToxicityModel, sample: pd.DataFrame, held: np.ndarray, lab
     """Fit scale and shift of the final logit to the texts held back from training."""
     if len(set(label[held])) < 2:
         return
-    p = np.clip(model.scores(Texts.of(list(sample["text"][held]))), 1e-6, 1 - 1e-6)
+    p = np.concatenate([model.scores(texts) for texts in _parts(list(sample["text"][held]))])
+    p = np.clip(p, 1e-6, 1 - 1e-6)
     z = np.log(p / (1 - p))
     best = np.inf
     for scale in (0.3, 0.5, 0.7, 1.0, 1.4):

@@ -90,15 +90,20 @@ class QualityModel:
 def train(sample: pd.DataFrame, epochs: int = 6, rate: float = 0.05, seed: int = 1) -> QualityModel:
     """Fit a model on the columns ``text``, ``label`` (0 or 1) and ``n_chars`` by adaptive gradient descent."""
     rng = np.random.default_rng(seed)
-    texts, lengths = Texts.of(list(sample["text"])), sample["n_chars"].to_numpy(dtype=float)
-    stats = np.column_stack([structure(texts)[0], lengths])
+    lengths = sample["n_chars"].to_numpy(dtype=float)
+    # Few texts at a time, since their hashes take many times their own space.
+    starts = range(0, max(len(sample), 1), 200)
+    parts = [(Texts.of(list(sample["text"][i : i + 200])), lengths[i : i + 200]) for i in starts]
+    stats = np.column_stack([np.concatenate([structure(texts)[0] for texts, _ in parts]), lengths])
     known = np.where(np.isnan(stats), 0, stats)
     edges = np.quantile(known, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T if len(sample) else np.zeros((stats.shape[1], BINS - 1))
     size = (1 << BITS) + stats.shape[1] * (BINS + 1)
     table = rng.normal(0, 0.02, (size, WIDTH + 1)).astype(np.float32)
     table[:, 0] = 0
     model = QualityModel(table, 0.0, edges)
-    buckets, rows, bounds, value = model.features(texts, lengths)
+    buckets, rows, bounds, value = zip(*(model.features(*part) for part in parts))
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for b in bounds]))])
+    buckets, rows, value = np.concatenate(buckets), np.concatenate(rows), np.concatenate(value)
     y = sample["label"].to_numpy(dtype=float)
     # Both labels weigh the same, whatever their shares in the sample.
     weight = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) if len(y) else y

@@ -95,11 +95,11 @@ def progress_features(
     return progress.unionByName(position)
 
 
-def with_colors(paths: DataFrame, colors: DataFrame | None = None) -> DataFrame:
-    """Add ``color``: from ``colors`` (``rer_line``, ``color``; one row per line) or the fixed line colours."""
+def with_colors(rows: DataFrame, colors: DataFrame | None = None) -> DataFrame:
+    """Add ``color`` by ``rer_line``: from ``colors`` (``rer_line``, ``color``; one row per line) or the fixed line colours."""
     if colors is None:
-        return paths.withColumn("color", display.line_color(F.col("rer_line")))
-    return paths.join(colors.select("rer_line", "color"), "rer_line", "left")
+        return rows.withColumn("color", display.line_color(F.col("rer_line")))
+    return rows.join(colors.select("rer_line", "color"), "rer_line", "left")
 
 
 def map_features(
@@ -118,11 +118,10 @@ def map_features(
     of the journey is cut from that one row and the features are exploded in a
     single pass, so the paths are computed once whatever the number of kinds.
     """
-    coloured = with_colors(paths, colors)
-    grouped = coloured.groupBy(*JOURNEY).agg(
-        F.array_sort(F.collect_list(F.struct("stop_no", "longitude", "latitude", "stop_point_name"))).alias("_s"),
-        F.max("color").alias("color"),
+    grouped = paths.groupBy(*JOURNEY).agg(
+        F.array_sort(F.collect_list(F.struct("stop_no", "longitude", "latitude", "stop_point_name"))).alias("_s")
     )
+    grouped = with_colors(grouped, colors)
     line, color = F.col("rer_line"), F.col("color")
     pts = F.transform("_s", lambda s: display.point(s["longitude"], s["latitude"]))
     last = F.element_at("_s", -1)

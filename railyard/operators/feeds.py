@@ -172,6 +172,30 @@ def flatten_stop_areas(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stop_area_regions(snapshots: DataFrame) -> DataFrame:
+    """Administrative regions and zip codes of the stop area that each line's stop points lie in.
+
+    The ids tell the area: ``stop_point:<p>:<n>:<mode>`` lies in ``stop_area:<p>:<n>``.
+    An area is taken from the newest file that lists it, whatever that file's line.
+    A region without zip codes keeps one row, and so does an area without regions.
+    """
+    form = "^stop_point:([^:]+:[^:]+):[^:]+$"
+    points = stop_points(snapshots).where(F.col("stop_point_id").rlike(form)).select("rer_line", "stop_point_id").distinct()
+    points = points.withColumn("stop_area_id", F.concat(F.lit("stop_area:"), F.regexp_extract("stop_point_id", form, 1)))
+    docs = feed_documents(snapshots, "stop_areas", keep=["path", "saved_at"])
+    areas = docs.select("path", "saved_at", F.posexplode("doc.stop_areas").alias("pos", "sa")).where("sa.id is not null")
+    areas = areas.groupBy(F.col("sa.id").alias("stop_area_id")).agg(F.max_by(
+        F.struct(F.col("sa.name").alias("name"), F.col("sa.administrative_regions").alias("regions")),
+        F.struct("saved_at", "path", -F.col("pos"))).alias("area"))
+    regions = areas.select("stop_area_id", F.col("area.name").alias("stop_area_name"), F.explode_outer("area.regions").alias("ar"))
+    zips = F.filter(F.transform(F.split("ar.zip_code", ";"), lambda z: F.trim(z)), lambda z: z != "")
+    regions = regions.select(
+        "stop_area_id", "stop_area_name", F.col("ar.id").alias("region_id"), F.col("ar.name").alias("region_name"),
+        F.col("ar.level").cast("long").alias("region_level"), F.explode_outer(zips).alias("zip_code")).distinct()
+    return points.join(regions, "stop_area_id").select(
+        "rer_line", "stop_point_id", "stop_area_id", "stop_area_name", "region_id", "region_name", "region_level", "zip_code")
+
+
 def stop_area_codes(snapshots: DataFrame) -> DataFrame:
     """Distinct external codes of every stop area per line, across all snapshots."""
     docs = feed_documents(snapshots, "stop_areas", keep=["rer_line"])

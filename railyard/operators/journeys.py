@@ -115,7 +115,7 @@ def recover_stop_order(rows: DataFrame) -> DataFrame:
 
     A journey whose departures spread over more than 12 hours crossed midnight:
     its times before noon move to the next day.  Rows are then ordered by
-    departure (nulls last), arrival (nulls first), stop id and stop name.
+    departure (nulls last), arrival (nulls first), stop id, stop name and coordinates.
     Adds ``order_no`` (from 1), ``dep_s`` and ``arr_s`` (unwrapped seconds).
     """
     whole = Window.partitionBy(*JOURNEY)
@@ -136,6 +136,7 @@ def recover_stop_order(rows: DataFrame) -> DataFrame:
         F.col("arr_s").asc_nulls_first(),
         F.col("stop_point_id").asc_nulls_first(),
         F.col("stop_point_name").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in ("longitude", "latitude") if c in rows.columns],
     )
     return unwrapped.withColumn("order_no", F.row_number().over(ordered).cast("int")).drop(
         "_dep", "_arr", "_tmin", "_tmax"

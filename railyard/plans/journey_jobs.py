@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.operators import analytics, features, graph, journeys, timetable
+from railyard.operators import analytics, features, graph, journeys, movement, timetable
 from railyard.sources.snapshots import read_snapshots
 
 JOURNEY = ["rer_line", "journey_id"]
@@ -137,6 +137,17 @@ def stop_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comps.select(F.col("node").alias("stop_point_id"), "component_id", "component_size")
 
 
+def trains_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position of every running train at each minute."""
+    return movement.trains_by_minute(paths(spark, tables_dir))
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str, start_s: int = 8 * 3600) -> DataFrame:
+    """Earliest arrivals everywhere for a rider who starts at each line's busiest stop."""
+    origins = busiest_stops(spark, tables_dir, k=1).select("rer_line", F.col("stop_point_id").alias("origin_id"))
+    return movement.earliest_arrivals(paths(spark, tables_dir), origins, start_s)
+
+
 def journey_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure changes between the oldest and newest snapshot of each stop time."""
     return analytics.journey_delays(read_snapshots(spark, tables_dir))

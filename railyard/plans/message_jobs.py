@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators import features, ingest, journeys, messages
+from railyard.operators import features, history, ingest, journeys, messages
+from railyard.operators.timetable import latest_timetable
 from railyard.schemas import TIMETABLE_COLUMNS
 from railyard.sources import store
+from railyard.sources.snapshots import read_snapshots
 from railyard.sources.tables import read_table, scratch_dir, spread
 
 JOURNEY = ["rer_line", "journey_id"]
@@ -84,16 +86,26 @@ def live_paths(rows: DataFrame) -> DataFrame:
 def live_journey_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map features of every journey seen in the live messages, coloured in first-seen order.
 
-    Messages are parsed once: one aggregation per distinct row keeps its first
-    sighting, and both the paths and the line colours are derived from it.
+    Messages are read and parsed once: one aggregation per distinct row keeps its
+    first sighting and is written to the shared scratch folder.  The paths and the
+    line colours are both derived from that table.
     """
     rows = messages.accepted_rows(message_table(spark, tables_dir))
     firsts = rows.groupBy(*TIMETABLE_COLUMNS).agg(F.min(F.struct("batch_ts", "msg_id")).alias("_first"))
+    seen = scratch_dir(spark, "first-sightings")
+    firsts.write.parquet(seen)
+    firsts = spark.read.schema(firsts.schema).parquet(seen)
     paths = live_paths(firsts)
     colors = messages.rank_lines(firsts.groupBy("rer_line").agg(F.min("_first").alias("_first")))
     return features.map_features(paths, colors)
 
 
+def reconcile_live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop times on one side only: in the current timetable, or in the messages sent."""
+    latest = latest_timetable(read_snapshots(spark, tables_dir))
+    return history.reconcile_live_feed(latest, message_table(spark, tables_dir))
+
+
 # --- the fetch log -----------------------------------------------------------------
 
 

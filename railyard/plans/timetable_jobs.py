@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators import feeds, snapshots, timetable
+from railyard.operators import feeds, history, snapshots, timetable
 from railyard.operators.messages import format_messages as format_rows
 from railyard.sources import timetable_csv
 from railyard.sources.snapshots import read_snapshots
@@ -87,6 +87,11 @@ def stop_area_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.stop_area_codes(snapshot_table(spark, tables_dir))
 
 
+def stop_area_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions and zip codes of the stop area around each line's stop points."""
+    return feeds.stop_area_regions(snapshot_table(spark, tables_dir))
+
+
 def journey_id_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six parts of every journey id, with its service date."""
     return snapshots.journey_id_parts(snapshot_table(spark, tables_dir))
@@ -138,6 +143,11 @@ def latest_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timetable.latest_timetable(snapshot_table(spark, tables_dir))
 
 
+def timetable_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each stop time with the period it was valid."""
+    return history.timetable_history(snapshot_table(spark, tables_dir))
+
+
 def sort_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The timetable numbered in export order."""
     return timetable.sort_timetable(timetable_of(spark, tables_dir))

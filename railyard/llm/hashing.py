@@ -64,7 +64,7 @@ class Texts:
 
     @staticmethod
     def from_arrow(column: pa.Array) -> "Texts":
-        column = column.cast(pa.large_string()).fill_null("")
+        column = column.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
         raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -73,13 +73,18 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def prefix(self) -> np.ndarray:
-        """Prefix sums of the polynomial over the bytes, A-Z lower-cased."""
+    def prefix(self, exact: bool = False) -> np.ndarray:
+        """Prefix sums of the polynomial over the bytes, A-Z lower-cased unless ``exact``."""
         power, _ = _power(len(self.data))
         out = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTES[_LOWER[self.data]] * power, out=out[1:])
+        np.cumsum(_BYTES[self.data if exact else _LOWER[self.data]] * power, out=out[1:])
         return out
 
+    def ranges(self, prefix: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The 64-bit hash of each byte range."""
+        _, inverse = _power(len(self.data) + 1)
+        return mix((prefix[starts + lengths] - prefix[starts]) * inverse[starts] + lengths.astype(np.uint64))
+
     def words(self, prefix: np.ndarray | None = None, apart: bool = False) -> "Words":
         """All words in order: runs without white space, compared with A-Z lower-cased.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import language_id, mixing, neighbours, packing, quality_classifier, quality_rules, secrets, warc
+from railyard.llm import fill_in_middle, language_id, mixing, neighbours, packing, quality_classifier, quality_rules, repeated_passages, secrets, warc
 from railyard.llm import toxicity as tox
 from railyard.llm import near_duplicates as near
 from railyard.llm.samples import labelled_texts
@@ -101,3 +101,17 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
+
+
+def middle_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut nine documents of ten in three and put the middle last; checksums stand for the texts."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut every string of 200 bytes that occurs again out of all documents; a checksum stands for the rest."""
+    kept = repeated_passages.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

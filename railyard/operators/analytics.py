@@ -80,6 +80,18 @@ def departures_by_hour(latest: DataFrame) -> DataFrame:
     return rows.groupBy("rer_line", "stop_point_id", "hour").agg(F.count(F.lit(1)).alias("n_departures"))
 
 
+def departure_totals(latest: DataFrame) -> DataFrame:
+    """Departures and distinct trains by line, stop and hour, with the totals of every combination of the three.
+
+    A column that a total doesn't tell apart is null.  Each train's departures are added
+    up first, so that the eight levels are computed from fewer rows.
+    """
+    keys = ["rer_line", "stop_point_id", "hour"]
+    rows = latest.select(*keys[:2], clock.hour(F.col("departure_time")).alias("hour"), F.struct(*JOURNEY).alias("train"))
+    trains = rows.where(F.col("hour").isNotNull() & (F.col("hour") <= 23)).groupBy(*keys, "train").agg(F.count(F.lit(1)).alias("n"))
+    return trains.cube(*keys).agg(F.sum("n").alias("n_departures"), F.count_distinct("train").alias("n_journeys"))
+
+
 def headways(latest: DataFrame) -> DataFrame:
     """Gap between consecutive departures at each stop of each line on each service date."""
     rows = latest.select(

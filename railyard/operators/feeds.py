@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from railyard.sources.snapshots import feed_documents
 
 
+#: A stop point's id; the part between the marks names its stop area.
+STOP_POINT_FORM = "^stop_point:([^:]+:[^:]+):[^:]+$"
+
+
 def _length(array_col):
     """Length of an array, null (not -1) when the array is null."""
     return F.when(array_col.isNotNull(), F.size(array_col)).cast("int")
@@ -179,9 +183,8 @@ def stop_area_regions(snapshots: DataFrame) -> DataFrame:
     An area is taken from the newest file that lists it, whatever that file's line.
     A region without zip codes keeps one row, and so does an area without regions.
     """
-    form = "^stop_point:([^:]+:[^:]+):[^:]+$"
-    points = stop_points(snapshots).where(F.col("stop_point_id").rlike(form)).select("rer_line", "stop_point_id").distinct()
-    points = points.withColumn("stop_area_id", F.concat(F.lit("stop_area:"), F.regexp_extract("stop_point_id", form, 1)))
+    points = stop_points(snapshots).where(F.col("stop_point_id").rlike(STOP_POINT_FORM)).select("rer_line", "stop_point_id").distinct()
+    points = points.withColumn("stop_area_id", F.concat(F.lit("stop_area:"), F.regexp_extract("stop_point_id", STOP_POINT_FORM, 1)))
     docs = feed_documents(snapshots, "stop_areas", keep=["path", "saved_at"])
     areas = docs.select("path", "saved_at", F.posexplode("doc.stop_areas").alias("pos", "sa")).where("sa.id is not null")
     areas = areas.groupBy(F.col("sa.id").alias("stop_area_id")).agg(F.max_by(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.operators import feeds
-from railyard.operators.messages import accepted_rows
+from railyard.operators.messages import accepted_rows, distinct_messages
 from railyard.operators.timetable import TIME_KEY
 
 JOURNEY = ["rer_line", "journey_id"]
@@ -59,3 +59,32 @@ def reconcile_live_feed(latest: DataFrame, messages: DataFrame) -> DataFrame:
     return calls.where(F.col("_published") != F.col("_sent")).select(
         "rer_line", "journey_id", "stop_point_id", "arrival_time", "departure_time",
         F.when(F.col("_published"), "not_sent").otherwise("not_published").alias("finding"))
+
+
+def message_timetable_age(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """For each accepted message, the newest saved file that listed its journey when it was delivered.
+
+    ``age_s`` tells how old that file was, and ``agrees`` whether it had the message's stop
+    and times; null equals null.  Messages without such a file, or without a line or
+    journey, have nulls there.
+
+    Files and messages of a journey are sorted into one sequence, in which each message
+    looks back to the last file.  So no message is joined with the files before that one.
+    """
+    stop = ["stop_point_id", "arrival_time", "departure_time"]
+    stops = F.transform("stop_times", lambda s: F.struct(s["stop_point"]["id"].alias(stop[0]), *[s[c].alias(c) for c in stop[1:]]))
+    files = feeds.journeys(snapshots).where("journey_id is not null").groupBy(*JOURNEY, "saved_at", "path").agg(
+        F.min_by(F.struct(stops.alias("stops")), "journey_pos").alias("first"))
+    files = files.select(*JOURNEY, F.col("saved_at").alias("at"), "path", F.struct("path", "saved_at", "first.stops").alias("version"))
+    sent = accepted_rows(distinct_messages(messages)).select(*JOURNEY, F.col("batch_ts").alias("at"), "msg_id", F.struct(*stop).alias("stop"))
+    known = F.col("rer_line").isNotNull() & F.col("journey_id").isNotNull()
+    # A file saved at the moment of delivery counts, so files come first: only they have a path.
+    before = Window.partitionBy(*JOURNEY).orderBy("at", F.col("path").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = files.unionByName(sent.where(known), allowMissingColumns=True)
+    dated = events.withColumn("version", F.last("version", ignorenulls=True).over(before)).where("msg_id is not null").drop("path")
+    found = dated.unionByName(sent.where(~known), allowMissingColumns=True)
+    age = F.floor((F.unix_micros("at") - F.unix_micros("version.saved_at")) / 1_000_000)
+    agrees = F.coalesce(F.exists("version.stops", lambda s: s.eqNullSafe(F.col("stop"))), F.lit(False))
+    return found.select("msg_id", F.col("at").alias("batch_ts"), *JOURNEY, F.col("version.path").alias("version_path"),
+                        F.col("version.saved_at").alias("version_saved_at"), age.cast("long").alias("age_s"),
+                        F.when(F.col("version").isNotNull(), agrees).alias("agrees"))

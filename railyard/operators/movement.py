@@ -14,11 +14,11 @@ from railyard.operators.analytics import JOURNEY, service_date
 from railyard.sources.tables import scratch_dir
 
 
-def timed_stops(paths: DataFrame) -> DataFrame:
+def timed_stops(paths: DataFrame, least_stops: int = 2) -> DataFrame:
     """Path stops with ``arr_s`` and ``dep_s`` in seconds of the service day, and ``service_date``.
 
     A missing arrival takes the stop's departure and the reverse.  Stops with
-    neither are left out, and then journeys with fewer than two stops.  A time
+    neither are left out, and then journeys with fewer than ``least_stops`` stops.  A time
     smaller than the one before it lies on the next day, and so do all after it.
     """
     arrival, departure = clock.seconds(F.col("arrival_time")), clock.seconds(F.col("departure_time"))
@@ -31,7 +31,7 @@ def timed_stops(paths: DataFrame) -> DataFrame:
     at_stop = (F.col("_dep") < F.col("_arr")).cast("int")
     on_the_way = F.coalesce((F.col("_arr") < F.lag("_dep").over(order)).cast("int"), F.lit(0))
     rows = rows.withColumns({"_n": F.count(F.lit(1)).over(journey), "_wraps": on_the_way + at_stop})
-    rows = rows.where(F.col("_n") >= 2).withColumn("_days", F.sum("_wraps").over(order))
+    rows = rows.where(F.col("_n") >= least_stops).withColumn("_days", F.sum("_wraps").over(order))
     return rows.select(
         *JOURNEY, "stop_no", "stop_point_id", "longitude", "latitude",
         (F.col("_arr") + (F.col("_days") - at_stop) * clock.DAY_S).cast("int").alias("arr_s"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railyard.operators import analytics, features, graph, journeys, movement, timetable
+from railyard.operators import analytics, features, graph, journeys, movement, simplify, timetable, transfers
 from railyard.sources.snapshots import read_snapshots
 
 JOURNEY = ["rer_line", "journey_id"]
@@ -97,6 +97,11 @@ def departures_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.departures_by_hour(latest(spark, tables_dir))
 
 
+def departure_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and trains by line, stop and hour, with all subtotals."""
+    return analytics.departure_totals(latest(spark, tables_dir))
+
+
 def headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps between consecutive departures per stop, line and service date."""
     return analytics.headways(latest(spark, tables_dir))
@@ -148,6 +153,21 @@ def earliest_arrivals(spark: SparkSession, tables_dir: str, start_s: int = 8 * 3
     return movement.earliest_arrivals(paths(spark, tables_dir), origins, start_s)
 
 
+def meeting_trains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of trains that stand at the same stop at the same time."""
+    return transfers.meeting_trains(paths(spark, tables_dir))
+
+
+def walking_transfers(spark: SparkSession, tables_dir: str, metres: float = 500.0) -> DataFrame:
+    """Stops of different areas within walking distance."""
+    return transfers.walking_transfers(transfers.stop_positions(read_snapshots(spark, tables_dir)), metres)
+
+
+def simplified_paths(spark: SparkSession, tables_dir: str, metres: float = 50.0) -> DataFrame:
+    """The fewest stops that keep every journey's drawn line within ``metres``."""
+    return simplify.simplified_paths(paths(spark, tables_dir), metres)
+
+
 def journey_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure changes between the oldest and newest snapshot of each stop time."""
     return analytics.journey_delays(read_snapshots(spark, tables_dir))

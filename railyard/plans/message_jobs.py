@@ -106,6 +106,11 @@ def reconcile_live_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.reconcile_live_feed(latest, message_table(spark, tables_dir))
 
 
+def message_timetable_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved timetable that was current at each message's delivery, and whether they agree."""
+    return history.message_timetable_age(message_table(spark, tables_dir), read_snapshots(spark, tables_dir))
+
+
 # --- the fetch log -----------------------------------------------------------------
 
 

@@ -39,12 +39,23 @@ def tag_files(snapshots: DataFrame) -> DataFrame:
 
 
 def _parse_options() -> dict[str, str]:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN}
+    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+
+
+def is_one_document(body: Column) -> Column:
+    """True unless text is left behind the JSON value that ``body`` begins with.
+
+    A shorter file written over a longer one leaves such text, and the parser would
+    ignore it.  Here the body becomes a field, and the field behind it must still be
+    there.  Values are only skipped, not read.
+    """
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"~end~":0}'))
+    return F.coalesce(F.json_object_keys(wrapped) == F.array(F.lit("body"), F.lit("~end~")), F.lit(False))
 
 
 def parse_body(body: Column, feed: str | None, with_entities: bool = True) -> Column:
-    """``from_json`` of a body with the feed's schema and a corrupt-record slot."""
-    return F.from_json(body, schemas.envelope_schema(feed, with_entities), _parse_options())
+    """``from_json`` of a body with the feed's schema and a corrupt-record slot; null if text is left behind it."""
+    return F.from_json(F.when(is_one_document(body), body), schemas.envelope_schema(feed, with_entities), _parse_options())
 
 
 def parsed_once(body: Column, feed: str | None, name: str) -> Column:

@@ -78,8 +78,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind_no"] == i)).cast("long").alias(f"n_{name}")
-              for i, name in enumerate(secrets.KINDS[:3])]
+    def count(number: int):
+        return F.size(F.filter("spans", lambda s: s["kind_no"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{name}") for i, name in enumerate(secrets.KINDS[:3])]
     known = F.filter("spans", lambda s: s["kind_no"] < 3)
     return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 

@@ -10,7 +10,8 @@ ordinary values are cheap, random keys cost almost their full length.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +25,9 @@ _ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SENSITIVE = re.compile(r"(?ai:passw|passwd|pwd|secret|token|key|auth|bearer|credential|private|signature|session)")
-_LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Least length of an unknown secret, and how far behind a sensitive word it may start.
+LEAST, REACH = 16, 40
+_LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 #: Texts without any of these hold no span; the search is linear and runs outside Python.
 _ANY = r"(?i)AKIA|[0-9a-f]{24}|passw|pwd|secret|token|key|auth|bearer|credential|private|signature|session"
 #: Names and stand-in values that are common in code and settings.
@@ -42,20 +45,34 @@ def find_spans(text: str, novelty: "Novelty") -> list[tuple[int, int, str, int]]
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    taken = sorted((s, e) for s, _, e in spans)
+    taken = _joined((s, e) for s, _, e in spans)
+    ends = [e for _, e in taken]
     seen = 0
     for word in _SENSITIVE.finditer(text):
-        # A candidate starts at most 40 characters after the sensitive word.
-        for m in _LONG.finditer(text, max(word.end(), seen)):
-            if m.start() > word.end() + 40:
-                break
+        # A candidate starts at most REACH characters after the sensitive word, so its first ones are found near by.
+        near = word.end() + REACH
+        while (at := max(word.end(), seen)) <= near and (first := _LONG.search(text, at, near + LEAST)):
+            m = _LONG.match(text, first.start())
             seen = m.end()
             mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-            if mixed and not any(s < m.end() and m.start() < e for s, e in taken) and novelty.is_new(text, m.start(), m.end()):
+            after = bisect_right(ends, m.start())
+            free = after == len(taken) or taken[after][0] >= m.end()
+            if mixed and free and novelty.is_new(text, m.start(), m.end()):
                 spans.append((m.start(), 3, m.end()))
     return [(s, k, KINDS[k], e) for s, k, e in sorted(spans)]
 
 
+def _joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping spans as one, in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 class Novelty:
     """Compressed bytes that a string adds to its surroundings."""
 

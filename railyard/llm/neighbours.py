@@ -1,11 +1,11 @@
 """Nearest neighbours by largest inner product, with an adaptive scan of dimensions.
 
-One more component makes all vectors equally long, so that the largest inner
-product is the smallest distance.  A random rotation then spreads every distance
-evenly over the dimensions.  Vectors are dealt to lists by their nearest centre, and
-a query scans the lists of its nearest centres.  It reads candidates by blocks of
-columns: after each block, a test on the partial distance abandons those that can
-hardly come closer than the neighbours found so far.  Survivors are scored exactly.
+A random rotation spreads every inner product evenly over the dimensions.  Vectors are
+dealt to lists by the centre of the nearest direction, and a query scans the lists of its
+nearest centres.  It reads candidates by blocks of columns: after each block, a test on
+the partial product abandons those that can hardly come closer than the neighbours found
+so far.  The test allows for the lengths of both vectors, so long vectors don't blunt it.
+Survivors are scored exactly.
 
 Lists are cut into blocks of bounded size, and so are the queries of a list, so a
 list that holds a large share of all vectors is shared between many tasks.
@@ -13,6 +13,7 @@ list that holds a large share of all vectors is shared between many tasks.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,43 +24,43 @@ from pyspark.sql import functions as F
 from railyard.llm.storage import stored
 
 #: Columns read between two tests, and how many standard deviations a test allows for chance.
-COLUMNS, DEVIATIONS = 16, 2.1
-#: Vectors and queries that meet in one group, on average.
-BLOCK_VECTORS, BLOCK_QUERIES = 8000, 2000
+COLUMNS, DEVIATIONS = 16, 3.5
+#: Vectors in a list, on average; vectors and queries that meet in one group; queries that are scanned together.
+LIST_VECTORS, BLOCK_VECTORS, BLOCK_QUERIES, TOGETHER = 4000, 8000, 2000, 256
 
 
 @dataclass
 class Index:
-    """Centres of the lists in rotated space, the rotation, and the squared length given to all vectors."""
+    """Directions of the lists' centres in rotated space, and the rotation."""
 
     centres: np.ndarray
     rotation: np.ndarray
-    length: float
 
-    def rotated(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
-        """Vectors with the component that fills up their length (0 for queries), rotated."""
-        fill = np.zeros(len(vectors)) if queries else np.sqrt(np.maximum(self.length - (vectors**2).sum(1), 0))
-        return (np.column_stack([vectors, fill]) @ self.rotation).astype(np.float32)
+    def rotated(self, vectors: np.ndarray) -> np.ndarray:
+        return vectors @ self.rotation
 
     def nearest(self, rows: np.ndarray, count: int) -> np.ndarray:
-        """Numbers of the ``count`` nearest centres of each row, nearest first."""
-        far = (self.centres**2).sum(1) - 2 * rows @ self.centres.T
-        return np.argsort(far, axis=1, kind="stable")[:, :count]
+        """Numbers of the ``count`` centres in the nearest directions from each row, nearest first."""
+        return np.argsort(-directions(rows) @ self.centres.T, axis=1, kind="stable")[:, :count]
 
 
-def fit(sample: np.ndarray, length: float, lists: int, seed: int = 1, rounds: int = 8) -> Index:
-    """Centres by k-means on a sample of the vectors."""
+def directions(rows: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; scaled by their largest part first, so that no square is out of range."""
+    rows = rows / np.maximum(np.abs(rows).max(axis=1, keepdims=True), np.finfo(float).tiny)
+    return rows / np.maximum(np.sqrt((rows**2).sum(1, keepdims=True)), np.finfo(float).tiny)
+
+
+def fit(sample: np.ndarray, lists: int, seed: int = 1, rounds: int = 8) -> Index:
+    """Centres by k-means on the directions of a sample of the vectors."""
     rng = np.random.default_rng(seed)
-    rotation = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0]
-    index = Index(np.zeros((0, 0)), rotation, length)
-    rows = index.rotated(sample)
-    index.centres = rows[rng.permutation(len(rows))[:lists]]
+    rotation = np.linalg.qr(rng.normal(size=(sample.shape[1],) * 2))[0]
+    rows = directions(sample @ rotation)
+    index = Index(rows[rng.permutation(len(rows))[:lists]], rotation)
     for _ in range(rounds):
         own = np.concatenate([index.nearest(rows[i : i + 4096], 1)[:, 0] for i in range(0, len(rows), 4096)])
         total = np.zeros_like(index.centres)
         np.add.at(total, own, rows)
-        count = np.bincount(own, minlength=len(index.centres))[:, None]
-        index.centres = np.where(count > 0, total / np.maximum(count, 1), index.centres).astype(np.float32)
+        index.centres = np.where(np.abs(total).sum(1, keepdims=True) > 0, directions(total), index.centres)
     return index
 
 
@@ -72,17 +73,21 @@ def valid_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-                       sample_rows: int = 20_000, probe_share: float = 0.6) -> DataFrame:
+                       sample_rows: int = 20_000, probe_share: float = 0.9) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
 
     The score is the inner product in double precision; ties go to the smaller id, and a
     query is never its own neighbour.  All valid vectors are indexed.  Only the centres
     are fitted on a sample of at most ``sample_rows`` vectors.  A query scans the lists of
     the nearest ``probe_share`` of all centres, and further ones until these hold more than
-    ``k`` vectors.  Vectors of another dimension than most of the sample take no part.
+    ``k`` vectors; with a share of 1 only the tests on partial products can miss a
+    neighbour.  Vectors of another dimension than most of the sample take no part.  Of
+    repeated query ids only the smallest vector is asked for; repeated rows of
+    ``vectors`` are neighbours of their own.
     """
     spark = vectors.sparkSession
     base, asked = valid_vectors(vectors, id_col, vector_col), valid_vectors(queries, id_col, vector_col)
+    asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
     kind = base.schema["id"].dataType.simpleString()
     schema = f"query_id {kind}, vec_id {kind}, score double"
     sample = base.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()["vector"]
@@ -90,15 +95,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
         return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
     width = int(sample.map(len).mode()[0])
     base, asked = base.where(F.size("vector") == width), asked.where(F.size("vector") == width)
-    count, length = base.agg(F.count(F.lit(1)), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()
-    lists = int(np.clip(np.sqrt(count), 1, 1024))
-    index = fit(np.stack([v for v in sample if len(v) == width]), length, lists)
-    dealt = stored(base.mapInArrow(_dealer(index, 1, False), f"id {kind}, vector array<double>, list int"), "vector-lists")
+    rows = np.stack([v for v in sample if len(v) == width])
+    lists = int(np.clip(base.count() // LIST_VECTORS, 1, min(1024, len(rows))))
+    index = fit(rows, lists)
+    dealt = stored(base.mapInArrow(_dealer(index, 1), f"id {kind}, vector array<double>, list int"), "vector-lists")
     # One number per list, whatever the count of vectors.
     sizes = np.zeros(lists, np.int64)
     for row in dealt.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
-    probes = stored(asked.mapInArrow(_dealer(index, max(1, round(probe_share * lists)), True, sizes, k + 1),
+    probes = stored(asked.mapInArrow(_dealer(index, max(1, math.ceil(probe_share * lists)), sizes, k + 1),
                                      f"id {kind}, vector array<double>, list int"), "query-lists")
     load = np.zeros(lists, np.int64)
     for row in probes.groupBy("list").count().collect():
@@ -122,12 +127,12 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _dealer(index: Index, probes: int, queries: bool, sizes: np.ndarray | None = None, least: int = 0):
+def _dealer(index: Index, probes: int, sizes: np.ndarray | None = None, least: int = 0):
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = index.rotated(_matrix(batch.column("vector")), queries)
+            rows = index.rotated(_matrix(batch.column("vector")))
             if sizes is None:
                 owner, lists = np.arange(len(rows)), index.nearest(rows, 1)[:, 0]
             else:
@@ -149,13 +154,17 @@ def _scanner(index: Index, k: int):
         if vectors.num_rows and queries.num_rows:
             ids, exact = vectors["id"].to_numpy(), _matrix(vectors["vector"])
             rows = ColumnBlocks(index.rotated(exact))
-            asked = _matrix(queries["vector"])
-            for query, vector, turned in zip(queries["id"].to_numpy(), asked, index.rotated(asked, True)):
-                near = rows.scan(turned, k + 1)
-                near = near[ids[near] != query]
-                score = (exact[near] * vector).sum(1)
-                top = np.lexsort((ids[near], -score))[:k]
-                out.append((np.full(len(top), query), ids[near][top], score[top]))
+            asked, names = _matrix(queries["vector"]), queries["id"].to_numpy()
+            for lo in range(0, len(asked), TOGETHER):
+                some = asked[lo : lo + TOGETHER]
+                owner, near = rows.scan(index.rotated(some), k + 1)
+                other = ids[near] != names[lo + owner]
+                owner, near = owner[other], near[other]
+                score = np.concatenate([(exact[near[i : i + 50_000]] * some[owner[i : i + 50_000]]).sum(1) for i in range(0, len(near), 50_000)] or [[]])
+                order = np.lexsort((ids[near], -score, owner))
+                owner, near, score = owner[order], near[order], score[order]
+                top = np.arange(len(owner)) - np.searchsorted(owner, owner) < k
+                out.append((names[lo + owner[top]], ids[near[top]], score[top]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
         types = [vectors.schema.field("id").type] * 2 + [pa.float64()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["query_id", "vec_id", "score"])
@@ -164,32 +173,33 @@ def _scanner(index: Index, k: int):
 
 
 class ColumnBlocks:
-    """Rotated vectors cut into blocks of columns, each with the squared lengths of its rows."""
+    """Rotated vectors cut into blocks of columns."""
 
     def __init__(self, rows: np.ndarray) -> None:
-        self.width = rows.shape[1]
-        self.blocks = [np.ascontiguousarray(rows[:, i : i + COLUMNS]) for i in range(0, self.width, COLUMNS)]
-        self.squares = [(b**2).sum(1) for b in self.blocks]
+        self.rows, self.width = rows, rows.shape[1]
+        self.lengths = np.sqrt((rows**2).sum(1))
 
-    def scan(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Places of all rows that may be among the ``k`` nearest to the query, ties included."""
-        count = len(self.blocks[0])
+    def scan(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a row that may be among the query's ``k`` nearest, ties included; sorted by query."""
+        count = len(self.rows)
         if count <= 4 * k:
-            return np.arange(count)
-        asked = [query[i : i + COLUMNS] for i in range(0, self.width, COLUMNS)]
-
-        def distances(i: int, at: np.ndarray | slice) -> np.ndarray:
-            return self.squares[i][at] - 2 * (self.blocks[i][at] @ asked[i]) + asked[i] @ asked[i]
-
-        # The first block ranks the rows; the full distances of the best set the bound to beat.
-        partial = distances(0, slice(None))
-        first = np.argpartition(partial, 4 * k - 1)[: 4 * k]
-        bound = np.partition(sum(distances(i, first) for i in range(len(self.blocks))), k - 1)[k - 1] + 1e-4 * float(query @ query)
-        alive, seen = np.arange(count), 0
-        for i in range(len(self.blocks)):
-            partial = partial + distances(i, alive) if i else partial
-            seen += self.blocks[i].shape[1]
-            slack = 1 if seen == self.width else (1 + DEVIATIONS / np.sqrt(seen)) ** 2
-            near = np.flatnonzero(partial * (self.width / seen) <= bound * slack)
-            alive, partial = alive[near], partial[near]
-        return alive
+            return np.repeat(np.arange(len(queries)), count), np.tile(np.arange(count), len(queries))
+        # The first block ranks the rows; the full products of the best set the bound to beat.
+        partial = queries[:, :COLUMNS] @ self.rows[:, :COLUMNS].T
+        first = np.argpartition(-partial, 4 * k - 1, axis=1)[:, : 4 * k]
+        best = np.stack([self.rows[f] @ q for f, q in zip(first, queries)])
+        bound = np.partition(best, 3 * k, axis=1)[:, 3 * k, None]
+        spread = np.sqrt((queries**2).sum(1))[:, None] * self.lengths
+        alive = np.arange(count)
+        for seen in [*range(COLUMNS, self.width, COLUMNS), self.width]:
+            if seen > COLUMNS:
+                at = slice(seen - COLUMNS if seen < self.width else (self.width - 1) // COLUMNS * COLUMNS, seen)
+                partial += queries[:, at] @ self.rows[alive, at].T
+            # A product of at least the bound has this share of it in the columns seen, give or take chance.
+            share = seen / self.width
+            chance = DEVIATIONS * np.sqrt(share * (1 - share) / self.width) + 1e-12
+            partial[partial < bound * share - chance * spread] = -np.inf
+            wanted = (partial > -np.inf).any(axis=0)
+            alive, partial, spread = alive[wanted], partial[:, wanted], spread[:, wanted]
+        owner, place = np.nonzero(partial > -np.inf)
+        return owner, alive[place]

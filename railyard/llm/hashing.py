@@ -35,7 +35,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The multiplier's powers 0..n-1 and those of its inverse modulo 2**64."""
-    if len(_powers.get("p", ())) < n:
+    if not _powers or len(_powers["p"]) < n:
         size = max(n, SLICE_BYTES + 1)
         for key, base in (("p", _P), ("inv", pow(_P, -1, 2**64))):
             steps = np.full(size, base, dtype=np.uint64)

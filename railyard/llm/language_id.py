@@ -35,7 +35,9 @@ class LanguageModel:
     temperature: float = 1.0
 
     def probabilities(self, texts: Texts) -> np.ndarray:
-        """One row per text: a calibrated probability for each language."""
+        """One row per text: a calibrated probability for each language; 0 if the model knows none."""
+        if self.languages == [UNKNOWN]:
+            return np.zeros((len(texts), 1))
         return _softmax(self.logits(texts) / self.temperature)
 
     def logits(self, texts: Texts) -> np.ndarray:
@@ -44,7 +46,12 @@ class LanguageModel:
 
 
 def train(sample: pd.DataFrame, spans: int = 4, steps: int = 400, rate: float = 0.6, seed: int = 1) -> LanguageModel:
-    """Fit a model on ``text`` and ``label`` rows; every fifth text calibrates it."""
+    """Fit a model on ``text`` and ``label`` rows; every fifth text calibrates it.
+
+    Without any row the model knows no language, and accepts no text.
+    """
+    if sample.empty:
+        return LanguageModel([UNKNOWN], np.zeros((1 << BITS, WIDTH), np.float32), np.zeros((WIDTH, 1), np.float32), np.zeros(1, np.float32))
     rng = np.random.default_rng(seed)
     languages = sorted(sample["label"].unique())
     target = sample["label"].map({x: i for i, x in enumerate(languages)}).to_numpy(dtype=int)

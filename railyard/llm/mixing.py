@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railyard.llm.storage import stored
+
 
 def flattened_weights(docs: DataFrame, source_col: str = "source", text_col: str = "text", power: float = 0.7) -> DataFrame:
     """``source`` and ``weight``: each source's characters to the ``power``, which lifts small sources."""
@@ -70,9 +72,18 @@ def mixed_positions(docs: DataFrame, weights: DataFrame | None = None, id_col: s
     ``source`` and ``weight``; by default :func:`flattened_weights`), measured in
     characters.  ``start`` counts the source's characters before the row.  A text that
     is longer than a block takes up the slots of several.  Null texts have no length,
-    and a null source is a source like any other.  No row is dropped or repeated.
+    and a null source is a source like any other.  A source without a weight gets the least
+    one given.  No row is dropped or repeated.
     """
-    weights = flattened_weights(docs, source_col, text_col) if weights is None else weights
+    known = flattened_weights(docs, source_col, text_col)
+    if weights is None:
+        weights = known
+    else:
+        # Sources that the weights leave out are placed too, with the least weight of all.
+        least = weights.agg(F.coalesce(F.min("weight"), F.lit(1.0)).alias("least"))
+        given = weights.select(F.col("source").alias("of"), "weight")
+        weights = known.select("source").join(given, F.col("source").eqNullSafe(F.col("of")), "left").join(F.broadcast(least), how="cross").select(
+            "source", F.coalesce("weight", "least").alias("weight"))
     hashed = F.xxhash64(id_col)
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), hashed.alias("hash"),
                        F.pmod(hashed, F.lit(parts)).alias("part"),
@@ -101,8 +112,11 @@ def mixed_positions(docs: DataFrame, weights: DataFrame | None = None, id_col: s
 def mixed(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id", source_col: str = "source",
           text_col: str = "text", partitions: int | None = None, **options: int) -> DataFrame:
     """All rows and columns of ``docs``, sorted over the partitions so that reading in order mixes the sources."""
-    places = mixed_positions(docs, weights, id_col, source_col, text_col, **options).select(
-        F.col(id_col).alias("_id"), F.col("slot").alias("_slot"), F.col("start").alias("_start"))
-    joined = docs.join(places, F.col(id_col).eqNullSafe(F.col("_id")))
+    # Rows are numbered as they are written, so that repeated and null ids stay apart.
+    row, columns = "_mixing_row", docs.columns
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    places = mixed_positions(numbered, weights, row, source_col, text_col, **options).select(
+        row, F.col("slot").alias("_mixing_slot"), F.col("start").alias("_mixing_start"))
     count = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return joined.repartitionByRange(count, "_slot", "_start").sortWithinPartitions("_slot", "_start").select(*docs.columns)
+    order = ["_mixing_slot", "_mixing_start"]
+    return numbered.join(places, row).repartitionByRange(count, *order).sortWithinPartitions(*order).select(*columns)

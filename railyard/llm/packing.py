@@ -148,6 +148,15 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def packed_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """``pieces``, as :func:`tokenized_pieces` gives them, with ``sequence_id`` and ``offset``.
+
+    Each row gets a number of its own when it is written, so that repeated and null ids stay apart.
+    """
+    numbered = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    return numbered.join(pack(numbered, capacity, "_row").select("_row", "sequence_id", "offset"), "_row").drop("_row")
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, id_col: str = "doc_id", nearly_full: float = 0.99) -> DataFrame:
     """``id_col``, ``piece``, ``length``, ``sequence_id`` and ``offset`` of every piece, in few full sequences.
 

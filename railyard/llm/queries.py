@@ -56,9 +56,7 @@ def _labelled(spark: SparkSession, tables_dir: str, label: str, per_label: int,
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; a checksum stands for each piece's ids."""
     pieces = packing.tokenized_pieces(read_table(spark, tables_dir, "documents"))
-    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    packed = packing.pack(pieces).withColumnsRenamed({"doc_id": "_id", "piece": "_piece"}).drop("length")
-    return pieces.join(packed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("piece") == F.col("_piece"))).drop("_id", "_piece")
+    return packing.packed_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +96,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, tables_dir, "pages"), path)
 
     def page(record: str):
-        return F.regexp_extract(record, "^<urn:page:(.*)>$", 1).cast("long")
+        return F.regexp_extract(record, "^<urn:page:(.*)>$", 1).try_cast("long")
 
     return warc.read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

@@ -27,7 +27,9 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write one record per row to archive files under ``path``; null payloads are empty.
 
     Of rows with equal payloads of at least ``LEAST_SHARED`` bytes, that with the largest
-    id is a response and the others revisit it.  Ids become part of the record ids.
+    id is a response and the others revisit it; a row without an id is always a response,
+    and so is each of several with the largest id.  Ids become part of the record ids,
+    where a null is an empty text.
     """
     page = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(url_col, F.lit("")), r"[\r\n]", "").alias("url"),
                         F.coalesce(payload_col, F.lit("")).alias("payload"))
@@ -47,7 +49,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     head = F.concat(
         F.lit(MAGIC), field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("id").cast("string"), F.lit(">"))),
+        field("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">"))),
         field("WARC-Date", F.lit(date)), field("WARC-Target-URI", F.col("url")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(

@@ -7,11 +7,16 @@
 3. An inverted list per retained hash and size band holds the classes that may
    be similar.  Sets whose sizes differ by more than the similarity allows never
    share a band.  Lists with equal members are kept once.
-4. Inside a list, the overlap of the union's smallest hashes estimates the
+4. Long lists first lose the members that can't be similar to any other: a
+   shingle that only one text has is in no intersection, so a text with many of
+   them has no partner, whatever passage it shares with others.
+5. Inside a list, the overlap of the union's smallest hashes estimates the
    similarity and filters; the full sets then confirm each link exactly.  A list
-   gives the edges of a spanning forest, never all of its pairs.  Long lists are
-   cut into blocks, and every pair of blocks meets in one bounded group.
-5. Connected components over those edges label the documents.
+   gives the edges of a spanning forest, never all of its pairs.
+6. Long lists are cut into blocks, each with the list's most central member.
+   Members that come to share its component need not meet one another; the few
+   others then meet every block.
+7. Connected components over all edges label the documents.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.hashing import Texts, mix, slices
@@ -61,14 +66,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              F.first("retained").alias("retained")),
         "set-classes",
     )
-    lists = stored(_list_members(classes, percent), "shared-hash-lists")
-    grouped = (
-        lists.join(docs, "id").repartition("list").sortWithinPartitions("list", "id")
-        .mapInArrow(_linker(words, percent), f"a {id_type}, b {id_type}")
-    )
-    links = component_links(stored(grouped.distinct(), "near-duplicate-links"))
+    lists = stored(_shared_lists(classes, percent), "shared-hash-lists")
+    members = stored(_possible_members(docs, lists, words, percent), "possible-members")
+
+    def links(groups: DataFrame) -> DataFrame:
+        return (
+            groups.join(docs, "id").repartition("list").sortWithinPartitions("list", "id")
+            .mapInArrow(_linker(words, percent), f"a {id_type}, b {id_type}").distinct()
+        )
+
+    near = component_links(stored(links(_blocks(members)), "links-inside-blocks"))
+    across = links(stored(_unsettled(members, near), "unsettled-members"))
+    links_found = stored(near.select(F.col("node").alias("a"), F.col("component_id").alias("b")).unionByName(across), "near-duplicate-links")
+    components = component_links(links_found)
     labels = (
-        classes.join(links.withColumnRenamed("node", "id"), "id", "left")
+        classes.join(components.withColumnRenamed("node", "id"), "id", "left")
         .where("copies > 1 or component_id is not null")
         .select("set_a", "set_b", F.coalesce("component_id", "id").alias("component_id"))
     )
@@ -86,30 +98,106 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
 
 
-def _list_members(classes: DataFrame, percent: int) -> DataFrame:
-    """``list`` and ``id``: the classes of each inverted list, long lists as pairs of blocks."""
-    entries = classes.select("id", "n", F.explode("retained").alias("hash"))
+def _block_count(texts: str, shingles: str) -> Column:
+    return F.ceil(F.greatest(F.col(texts) / BLOCK_TEXTS, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _own_block(id_col: str, blocks: str, salt: int = 2) -> Column:
+    return F.pmod(F.xxhash64(id_col, F.lit(salt)), F.col(blocks)).cast("int")
+
+
+def _shared_lists(classes: DataFrame, percent: int) -> DataFrame:
+    """``list``, ``id``, ``set_a`` and ``n`` of the classes in each inverted list, its ``smallest`` set and ``blocks``."""
+    entries = classes.select("id", "set_a", "n", F.explode("retained").alias("hash"))
     shared = entries.groupBy("hash").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("hash")
     # Similar sets have sizes within the factor 100 / percent, so they meet in the band of the larger one.
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent + 1e-9))).cast("int")
     entries = salted_join(entries, shared, ["hash"], ["id"], "left_semi").select(
-        "id", "n", "hash", F.explode(F.array(band, band + 1)).alias("band")
-    ).select("id", "n", F.xxhash64("hash", "band").alias("list"))
+        "id", "set_a", "n", "hash", F.explode(F.array(band, band + 1)).alias("band")
+    ).select("id", "set_a", "n", F.xxhash64("hash", "band").alias("list"))
     lists = entries.groupBy("list").agg(
-        F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"),
+        F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"), F.min("n").alias("smallest"),
         F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("members_a"),
         F.sum(F.xxhash64("id", F.lit(1)).cast("decimal(20,0)")).alias("members_b"),
     ).where("size > 1")
-    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    lists = lists.groupBy("size", "shingles", "members_a", "members_b").agg(F.min("list").alias("list")).select(
-        "list", blocks.alias("blocks")
+    lists = lists.groupBy("size", "shingles", "smallest", "members_a", "members_b").agg(F.min("list").alias("list")).select(
+        "list", "smallest", _block_count("size", "shingles").alias("blocks")
     )
-    members = salted_join(entries.select("id", "list"), lists, ["list"], ["id"])
-    own = F.pmod(F.xxhash64("id", F.lit(2)), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return members.select("id", "list", own.alias("own"), other.alias("other")).select(
-        "id", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")).alias("list")
+    return salted_join(entries, lists, ["list"], ["id"])
+
+
+def _possible_members(docs: DataFrame, lists: DataFrame, words: int, percent: int) -> DataFrame:
+    """``list``, ``id``, ``n``, ``blocks`` and ``centre``: long lists without the members that can't have a partner.
+
+    Two sets of ``n`` and ``m`` shingles need ``percent * (n + m) / (100 + percent)`` common ones.
+    A set has at most those in common that some other text of a long list has too.  The centre is
+    the member with the smallest part of shingles of its own.
+    """
+    long = lists.where("blocks > 1")
+    wanted = stored(long.select("id").distinct(), "ids-of-long-lists")
+    owners = docs.join(wanted, "id", "left_semi").mapInArrow(_owners(words), "shingle long, set_a long")
+    alone = (
+        owners.groupBy("shingle").agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("last")).where("set_a = last")
+        .groupBy("set_a").agg(F.count(F.lit(1)).alias("alone"))
+    )
+    partner = F.greatest("smallest", F.ceil(F.col("n") * percent / 100))
+    possible = stored(
+        long.join(alone, "set_a", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+        .where((100 + percent) * (F.col("n") - F.col("alone")) >= percent * (F.col("n") + partner))
+        .select("list", "id", "n", "alone"),
+        "members-with-partners",
     )
+    sizes = possible.groupBy("list").agg(
+        F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"),
+        F.min_by("id", F.struct(F.col("alone") / F.col("n"), "id")).alias("centre"),
+    ).where("size > 1").select("list", "centre", _block_count("size", "shingles").alias("blocks"))
+    columns = ["list", "id", "n", "blocks", "centre"]
+    short = lists.where("blocks = 1").withColumn("centre", F.lit(None).cast(lists.schema["id"].dataType))
+    return salted_join(possible, sizes, ["list"], ["id"]).select(*columns).unionByName(short.select(*columns))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """``list`` and ``id``: each list's blocks, with the centre of a long list in every one of them."""
+    own = members.select("id", F.xxhash64("list", _own_block("id", "blocks")).alias("list"))
+    centres = members.where("blocks > 1 and id = centre").select(
+        "id", "list", _own_block("id", "blocks").alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    ).where("block != own")
+    return own.unionByName(centres.select("id", F.xxhash64("list", "block").alias("list")))
+
+
+def _unsettled(members: DataFrame, near: DataFrame) -> DataFrame:
+    """``list`` and ``id``: groups in which the members outside their centre's component meet all others of the list."""
+    roots = near.select(F.col("node").alias("id"), "component_id")
+    long = members.where("blocks > 1").join(roots, "id", "left").withColumn("root", F.coalesce("component_id", "id"))
+    centres = long.where("id = centre").select("list", F.col("root").alias("settled"))
+    long = salted_join(long, centres, ["list"], ["id"]).select("list", "id", "n", "blocks", (F.col("root") != F.col("settled")).alias("open"))
+    sizes = long.where("open").groupBy("list").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"))
+    long = salted_join(long, sizes.select("list", _block_count("size", "shingles").alias("open_blocks")), ["list"], ["id"])
+
+    def upto(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    every = long.select("id", "list", upto("open_blocks").alias("x"), _own_block("id", "blocks").alias("y"))
+    open_ = long.where("open").select("id", "list", _own_block("id", "open_blocks", 3).alias("x"), upto("blocks").alias("y"))
+    return every.unionByName(open_).select("id", F.xxhash64("list", "x", "y").alias("list")).distinct()
+
+
+def _checksums(values: np.ndarray, bounds: np.ndarray, salt: int) -> np.ndarray:
+    """One value for each set, whatever the order of its members."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mix(values + np.uint64(salt)), out=total[1:])
+    return (total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)
+
+
+def _owners(words: int):
+    def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                values, bounds = texts.words().shingle_sets(words)
+                sets = np.repeat(_checksums(values, bounds, 1), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(sets)], names=["shingle", "set_a"])
+
+    return owners
 
 
 def _sketcher(words: int):
@@ -118,11 +206,7 @@ def _sketcher(words: int):
             for rows, texts in slices(batch, "text"):
                 values, bounds = texts.words().shingle_sets(words)
                 counts = np.diff(bounds)
-                sums = []
-                for salt in (1, 2):
-                    total = np.zeros(len(values) + 1, np.uint64)
-                    np.cumsum(mix(values + np.uint64(salt)), out=total[1:])
-                    sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
+                sums = [_checksums(values, bounds, salt) for salt in (1, 2)]
                 kept = np.minimum(counts, RETAINED)
                 ends = np.cumsum(kept)
                 at = np.repeat(bounds[:-1] - (ends - kept), kept) + np.arange(ends[-1] if len(ends) else 0)

@@ -13,6 +13,7 @@ from railyard.functions import names
 from railyard.operators import feeds, graph, snapshots
 from railyard.operators.skew import salted_join
 from railyard.operators.timetable import build_timetable, latest_timetable
+from railyard.schemas import TIMETABLE_COLUMNS
 from railyard.streaming import refresh
 
 
@@ -105,6 +106,29 @@ def test_stream_after_a_load_keeps_the_loaded_lines_files(spark, workdir):
     assert found.count() == 2 and multiset(found) == multiset(expected.select(*found.columns))
 
 
+def test_refresh_parses_new_files_only_and_replays_alike(spark, workdir):
+    def file(feed, minute, body):
+        return (f"data/x/{feed}_A-2026-03-02-08-{minute:02}.json", f"2026-03-02 08:{minute:02}:00", body)
+
+    first = journeys_doc([journey("j:1:20260302:a:b:c", [("s1", None, "080000"), ("s2", "081000", "081000"), ("s3", "082000", None)])])
+    moved = journeys_doc([journey("j:1:20260302:a:b:c", [("s1", None, "080100"), ("s2", "081000", "081000")])])
+    batches = [
+        [file("vehicle_journeys", 0, first), file("stop_points", 0, stops_doc([point("s1", "One")]))],
+        [file("stop_points", 1, stops_doc([point("s1", "ONE"), point("s2", "Two")])), file("vehicle_journeys", 1, first)],
+        [file("vehicle_journeys", 2, moved), file("stop_points", 2, stops_doc([point("s1", "One"), point("s3", None)]))],
+        [file("vehicle_journeys", 3, first)],
+    ]
+    archive, published = f"{workdir}/archive", f"{workdir}/published"
+    for number, files in enumerate(batches):
+        refresh.upsert_lines(spark, snapshot_table(spark, files), archive, published, number)
+    expected = multiset(build_timetable(snapshot_table(spark, [f for files in batches for f in files])).select(*TIMETABLE_COLUMNS))
+    assert multiset(refresh.read_published(spark, published)) == expected and len(expected) == 6
+    # Any batch may be replayed, also an early one.
+    for number in (3, 1):
+        refresh.upsert_lines(spark, snapshot_table(spark, batches[number]), archive, published, number)
+        assert multiset(refresh.read_published(spark, published)) == expected
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([(i, None if i % 5 == 0 else i % 3) for i in range(60)], "id int, k int")
     lookup = spark.createDataFrame([(0, "x"), (1, "y")], "k int, v string")

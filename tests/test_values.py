@@ -106,6 +106,21 @@ def test_batch_statistics(spark, workdir):
     assert multiset(log.drop("batch_ts")) == Counter([(2, 2, False), (5, 2, False)])
 
 
+def test_journey_log_holds_new_rows_only(spark, workdir):
+    def text(n, departure, line="A"):
+        return (n, NOON, line, f"s{departure}, j, , {departure}, Stop, 2, 48, {line}")
+
+    out = f"{workdir}/out"
+    for part in ([text(1, "080000"), text(1, "080000"), text(2, "081000")], [text(3, "080000"), text(4, "080000", "B"), (5, NOON, None, "")],
+                 [text(2, "081000"), text(6, "082000")]):
+        spark.createDataFrame(part, MESSAGES).coalesce(1).write.mode("append").parquet(f"{workdir}/in")
+        message_streams.stream_journey_state(spark, f"{workdir}/in", out, f"{workdir}/progress").awaitTermination()
+    log = spark.read.parquet(out).selectExpr("rer_line", "array_sort(added.departure_time) as times").collect()
+    assert sorted(map(tuple, log)) == [("A", ["080000", "081000"]), ("A", ["082000"]), ("B", ["080000"])]
+    assert sorted((r["rer_line"], r["stop_point_id"]) for r in message_streams.final_journey_rows(spark, out).collect()) == [
+        ("A", "s080000"), ("A", "s081000"), ("A", "s082000"), ("B", "s080000")]
+
+
 def test_messages_of_new_csv_files(spark, workdir):
     for number, rows in enumerate([[NORTH, SOUTH], [OTHER]]):
         spark.createDataFrame(rows, ROW).coalesce(1).write.csv(f"{workdir}/in/deep/{number}", header=True)

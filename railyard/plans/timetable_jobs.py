@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators import feeds, history, snapshots, timetable
+from railyard.operators import feeds, history, pruning, snapshots, timetable
 from railyard.operators.messages import format_messages as format_rows
 from railyard.sources import timetable_csv
 from railyard.sources.snapshots import read_snapshots
@@ -181,3 +181,16 @@ def format_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stop_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop points whose name changed between snapshots, cosmetic or real."""
     return snapshots.stop_name_variants(snapshot_table(spark, tables_dir))
+
+
+def prune_snapshots(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Report which saved files brought something new, and copy those to the new data folder ``store``.
+
+    All timetable jobs give the same rows from ``store`` as from ``tables_dir``, which stays as it is.
+    """
+    store = store or scratch_dir(spark, "pruned")
+    files, report = snapshot_table(spark, tables_dir), f"{scratch_dir(spark, 'pruning')}/report"
+    pruning.changed_files(files).write.parquet(report)
+    found = spark.read.parquet(report)
+    files.join(found.where("keep").select("path"), "path", "left_semi").select(*files.columns).write.parquet(f"{store}/feed_snapshots.parquet")
+    return found

@@ -125,6 +125,11 @@ def test_quiet_journeys_expire(spark, workdir):
     assert {r["journey_id"]: r["expired"] for r in messages.current_positions_from_log(spark, out).collect()}["first"]
 
 
+def test_positions_are_tracked_for_many_journeys_at_once(spark, workdir):
+    positions = messages.latest_positions_stream(messages.message_stream(spark, workdir))
+    assert "Pandas" not in positions._jdf.queryExecution().analyzed().toString()
+
+
 def test_every_page_is_fetched(spark):
     def service(missing: int):
         def answer(url: str) -> tuple[int, str]:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from railyard.operators import analytics, timetable
+from railyard.operators import analytics, messages, timetable
 from railyard.plans import journey_jobs, timetable_jobs
+from railyard.sources import snapshots
+from railyard.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -38,3 +40,12 @@ def test_no_cross_products(spark, sf001):
 def test_both_join_sides_are_aggregated_first(spark, sf001):
     p = plan(timetable_jobs.timetable_of(spark, sf001))
     assert p.count("HashAggregate") >= 4
+
+
+def test_work_on_saved_files_is_shared_between_more_tasks_as_they_grow(spark):
+    assert snapshots.file_tasks(spark.range(100 * snapshots.FILES_PER_TASK)) == 100
+
+
+def test_message_fields_are_computed_once(spark, sf001):
+    # Split, trim, unquote and judge: each step uses the one before it several times.
+    assert plan(messages.accepted_rows(read_table(spark, sf001, "timetable_messages"))).count("Generate inline") == 4

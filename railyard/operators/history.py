@@ -28,7 +28,7 @@ def timetable_history(snapshots: DataFrame) -> DataFrame:
         s["stop_point"]["id"].alias("stop_point_id"), s["arrival_time"].alias("arrival_time"),
         s["departure_time"].alias("departure_time")))
     # Of several listings at one moment counts the file with the greatest path, and its first entry.
-    listed = feeds.journeys(snapshots).groupBy(*JOURNEY, "saved_at").agg(
+    listed = feeds.journeys_together(snapshots).groupBy(*JOURNEY, "saved_at").agg(
         F.max_by(values, F.struct("path", -F.col("journey_pos"))).alias("stops"))
     order = Window.partitionBy(*JOURNEY).orderBy("saved_at")
     listed = listed.withColumns({"_before": F.lag("stops").over(order), "_after": F.lead("stops").over(order),

@@ -83,8 +83,9 @@ def message_timetable_age(messages: DataFrame, snapshots: DataFrame) -> DataFram
     events = files.unionByName(sent.where(known), allowMissingColumns=True)
     dated = events.withColumn("version", F.last("version", ignorenulls=True).over(before)).where("msg_id is not null").drop("path")
     found = dated.unionByName(sent.where(~known), allowMissingColumns=True)
+    # Nulls inside the compared structs are equal.
     age = F.floor((F.unix_micros("at") - F.unix_micros("version.saved_at")) / 1_000_000)
-    agrees = F.coalesce(F.exists("version.stops", lambda s: s.eqNullSafe(F.col("stop"))), F.lit(False))
+    agrees = F.coalesce(F.array_contains("version.stops", F.col("stop")), F.lit(False))
     return found.select("msg_id", F.col("at").alias("batch_ts"), *JOURNEY, F.col("version.path").alias("version_path"),
                         F.col("version.saved_at").alias("version_saved_at"), age.cast("long").alias("age_s"),
                         F.when(F.col("version").isNotNull(), agrees).alias("agrees"))

@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that each work on all that the stage before kept.
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame.  All but the
-last keep the columns of the input documents.
+last keep the columns of the input documents.  Mixing adds ``place``, which packing follows.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put the documents in an order that mixes the sources to their target weights, small sources lifted."""
-    return mixing.mixed(docs)
+    return mixing.mixed(docs, place_col="place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every piece with its place in a training sequence of 2,048 tokens."""
-    return packing.packed_pieces(packing.tokenized_pieces(docs))
+    """Token ids of every piece with its place in a training sequence of 2,048 tokens; read by their numbers, sequences mix the sources."""
+    return packing.packed_pieces(packing.tokenized_pieces(docs, keep=("place",)), order_by="place").drop("place")
 
 
 STAGES = [

@@ -110,8 +110,12 @@ def mixed_positions(docs: DataFrame, weights: DataFrame | None = None, id_col: s
 
 
 def mixed(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id", source_col: str = "source",
-          text_col: str = "text", partitions: int | None = None, **options: int) -> DataFrame:
-    """All rows and columns of ``docs``, sorted over the partitions so that reading in order mixes the sources."""
+          text_col: str = "text", partitions: int | None = None, place_col: str | None = None, **options: int) -> DataFrame:
+    """All rows and columns of ``docs``, sorted over the partitions so that reading in order mixes the sources.
+
+    Stored rows aren't read back in order.  ``place_col`` names a column to add, a number that
+    grows along the mix, by which later steps can follow it.
+    """
     # Rows are numbered as they are written, so that repeated and null ids stay apart.
     row, columns = "_mixing_row", docs.columns
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
@@ -119,4 +123,5 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_
         row, F.col("slot").alias("_mixing_slot"), F.col("start").alias("_mixing_start"))
     count = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["_mixing_slot", "_mixing_start"]
-    return numbered.join(places, row).repartitionByRange(count, *order).sortWithinPartitions(*order).select(*columns)
+    ordered = numbered.join(places, row).repartitionByRange(count, *order).sortWithinPartitions(*order).select(*columns)
+    return ordered.withColumn(place_col, F.monotonically_increasing_id()) if place_col else ordered

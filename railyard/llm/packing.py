@@ -35,13 +35,14 @@ ITEMS = 100_000
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 0,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """``id_col``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit) of every document.
 
     A document is its text's token ids without special tokens, then ``end_id``; null
     texts count as empty.  It is cut every ``capacity`` ids, so only the last piece may
     be shorter.  ``tokenizer`` is a tokenizers JSON file whose tokens never span white
     space, by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    ``keep`` names columns of ``docs`` that its pieces carry along.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     kind = docs.schema[id_col].dataType.simpleString()
@@ -62,10 +63,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: in
                 data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(owner), [None, cuts.buffers()[1], pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                     pa.array(length, pa.int64()), data.cast(pa.binary())], names=["id", "piece", "start", "length", "ids"])
+                     pa.array(length, pa.int64()), data.cast(pa.binary()), *[part.column(c).take(pa.array(owner)) for c in keep]],
+                    names=["id", "piece", "start", "length", "ids", *keep])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *keep)
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids binary{kept}").withColumnRenamed("id", id_col)
 
 
 @cache
@@ -148,13 +151,22 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def packed_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def packed_pieces(pieces: DataFrame, capacity: int = 2048, order_by: str | None = None) -> DataFrame:
     """``pieces``, as :func:`tokenized_pieces` gives them, with ``sequence_id`` and ``offset``.
 
     Each row gets a number of its own when it is written, so that repeated and null ids stay apart.
+    With ``order_by``, a column of ``pieces``, sequences are numbered in its order, each by where
+    its longest piece stands.
     """
     numbered = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    return numbered.join(pack(numbered, capacity, "_row").select("_row", "sequence_id", "offset"), "_row").drop("_row")
+    placed = pack(numbered, capacity, "_row").select("_row", "sequence_id", "offset")
+    if order_by is None:
+        return numbered.join(placed, "_row").drop("_row")
+    stands = placed.join(numbered.select("_row", "length", F.struct(order_by, "piece", "_row").alias("at")), "_row")
+    first = stands.groupBy("sequence_id").agg(F.max(F.struct("length", "at")).alias("longest"))
+    numbers = stored(first.orderBy("longest.at").select("sequence_id", F.monotonically_increasing_id().alias("_number")), "sequences")
+    placed = placed.join(numbers, "sequence_id").select("_row", F.col("_number").alias("sequence_id"), "offset")
+    return numbered.join(placed, "_row").drop("_row")
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, id_col: str = "doc_id", nearly_full: float = 0.99) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from helpers import journey, journeys_doc, point, snapshot_table, stops_doc
+from pyspark.sql import functions as F
 
+from railyard.functions import clock
 from railyard.streaming import refresh
 
 
@@ -31,3 +33,10 @@ def test_a_small_refresh_takes_few_jobs(spark, workdir):
     assert jobs_of(spark, "refresh", lambda: run(files(2), 2)) <= 20
     # Each of three journeys calls at s1, which has one name, and at s2, which has three.
     assert refresh.read_published(spark, f"{workdir}/published").count() == 3 * (1 + 3)
+
+
+def test_clock_times_are_cut_by_position(spark):
+    cases = {"044100": 16860, "235959": 86399, "4410": None, "0441000": None, "04a100": None, "": None, None: None}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", clock.seconds(F.col("t")).alias("s"))
+    assert {r["t"]: r["s"] for r in rows.collect()} == cases
+    assert "regexp_extract" not in rows._jdf.queryExecution().optimizedPlan().toString()

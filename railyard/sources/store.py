@@ -9,6 +9,7 @@ strings (a line code such as ``1`` stays text).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,16 @@ def write_store(bodies: DataFrame, path: str) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read the store back: one row per saved body with its file name."""
-    rows = spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path)
+    """Read the store back: one row per saved body with its file name.
+
+    Each line has a folder for every minute.  Given the folders of all lines at once,
+    Spark lists them in one parallel step instead of one line after the other.
+    """
+    reader = spark.read.schema(STORE_SCHEMA).option("basePath", path)
+    try:
+        rows = reader.parquet(f"{path}/feed=*/rer_line=*")
+    except AnalysisException:  # a store without bodies has no such folders
+        rows = reader.parquet(path)
     return rows.select(
         "feed",
         "rer_line",

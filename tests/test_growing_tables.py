@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from helpers import journey, journeys_doc, point, snapshot_table, stops_doc
 from pyspark.sql import functions as F
 
 from railyard.functions import clock
+from railyard.sources import store
 from railyard.streaming import refresh
 
 
@@ -19,6 +22,18 @@ def jobs_of(spark, name: str, work) -> int:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_a_store_of_many_lines_is_listed_in_one_step(spark, workdir):
+    for feed in "abcd":
+        for line in range(10):
+            for minute in range(33):
+                os.makedirs(f"{workdir}/feed={feed}/rer_line={line}/stamp=2026-03-08-18-{minute:02}")
+    assert jobs_of(spark, "list", lambda: store.read_store(spark, workdir)) == 1
+
+
+def test_an_empty_store_has_no_bodies(spark, workdir):
+    assert store.read_store(spark, workdir).count() == 0
+
+
 def test_a_small_refresh_takes_few_jobs(spark, workdir):
     def files(minute: int):
         stamp, saved = f"2026-03-02-08-{minute:02}", f"2026-03-02 08:{minute:02}:00"

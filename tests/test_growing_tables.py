@@ -8,7 +8,7 @@ from helpers import journey, journeys_doc, point, snapshot_table, stops_doc
 from pyspark.sql import functions as F
 
 from railyard.functions import clock
-from railyard.sources import store
+from railyard.sources import snapshots, store
 from railyard.streaming import refresh
 
 
@@ -22,6 +22,16 @@ def jobs_of(spark, name: str, work) -> int:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_bodies_are_dealt_without_being_sorted_or_gathered(spark):
+    files = spark.range(64 * 300).select(
+        F.col("id").cast("string").alias("path"), F.timestamp_seconds("id").alias("saved_at"), F.lit("{}").alias("body"))
+    dealt = snapshots.dealt_files(files)
+    assert dealt.rdd.getNumPartitions() == snapshots.DIRECT_PARTITIONS
+    named = files.withColumn("path", F.concat(F.lit("data/lines_A-2026-03-02-08-00-"), "path", F.lit(".json")))
+    plan = snapshots.feed_documents(named, "lines")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(path" in plan and "RoundRobinPartitioning" not in plan
+
+
 def test_a_store_of_many_lines_is_listed_in_one_step(spark, workdir):
     for feed in "abcd":
         for line in range(10):
